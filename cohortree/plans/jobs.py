@@ -27,6 +27,8 @@ from ..operators import prune as prune_ops
 from ..operators import tree as tree_ops
 from ..session import materialize, shared_dir
 from ..sources import tables
+from ..streaming import hits as hit_stream
+from ..streaming import matching as match_stream_ops
 from . import analysis
 from .profile_run import generate_profiles as generate_profile_table
 from .profile_run import run_tree
@@ -233,6 +235,37 @@ def match_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select("application_id", "profile_id", "profile_type")
 
 
+def match_profiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the application table read as a stream; returns the stream's output table.
+
+    Output and progress live under the job's output folder, so running the
+    job again resumes where it stopped and adds only rows not yet matched.
+    """
+    root = output_root(spark, data_dir)
+    profiles = _standard_profiles(spark, data_dir)
+    schema = _applications(spark, data_dir).schema
+    stream = match_stream_ops.read_file_stream(spark, data_dir, schema, path_glob="applications.parquet")
+    query = match_stream_ops.match_stream(
+        stream, profiles, STANDARD_FEATURES,
+        output_path=f"{root}/matches_stream", checkpoint_path=f"{root}/_progress/matches_stream",
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/matches_stream")
+
+
+def post_approval_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the flag table current from partner reports read as a stream; returns the table."""
+    root = output_root(spark, data_dir)
+    table = f"{root}/hit_flags_stream"
+    schema = tables.read_table(spark, data_dir, "partner_hits").schema
+    reports = match_stream_ops.read_file_stream(spark, data_dir, schema, path_glob="partner_hits.parquet")
+    query = hit_stream.flag_stream(reports, _applications(spark, data_dir), table, f"{root}/_progress/hit_flags_stream")
+    query.awaitTermination()
+    if tables.current_location(spark, table) is None:
+        return spark.createDataFrame([], hit_stream.FLAG_SCHEMA)
+    return tables.read_versioned(spark, table)
+
+
 def match_training_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = _standard_profiles(spark, data_dir)
     return analysis.match_training_cases(_cases(spark, data_dir), profiles, STANDARD_FEATURES)

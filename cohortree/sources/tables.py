@@ -26,6 +26,7 @@ HISTORY_SCHEMA = StructType([
     StructField("operation", StringType(), False),
     StructField("user_name", StringType(), True),
     StructField("location", StringType(), False),
+    StructField("batch_id", LongType(), True),
 ])
 
 
@@ -88,11 +89,12 @@ def read_versioned(spark: SparkSession, root: str, version: int | None = None) -
 
 
 def write_versioned(df: DataFrame, root: str, operation: str,
-                    parts: dict[str, DataFrame] | None = None) -> int:
+                    parts: dict[str, DataFrame] | None = None, batch_id: int | None = None) -> int:
     """Write ``df`` as the next version of the table at ``root`` and commit it.
 
     ``parts`` optionally writes companion tables into the same version folder
-    (read them with ``read_versioned_part``).  The data goes to a folder of
+    (read them with ``read_versioned_part``).  ``batch_id`` records the
+    stream batch that produced the version.  The data goes to a folder of
     its own first; the commit record is written last, so a stopped run
     leaves the previous version current.  Returns the new version number.
     """
@@ -108,13 +110,20 @@ def write_versioned(df: DataFrame, root: str, operation: str,
     except (KeyError, OSError):
         user = None
     record = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), operation, user, f"{location}/data")],
+        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), operation, user, f"{location}/data",
+          batch_id)],
         HISTORY_SCHEMA,
     )
     record.coalesce(1).write.mode("append").parquet(_history_path(root))
     return version
 
 
+def last_batch_id(spark: SparkSession, root: str) -> int | None:
+    """The largest stream batch id committed to the table, if any."""
+    row = table_history(spark, root).agg(F.max("batch_id").alias("b")).first()
+    return None if row is None else row["b"]
+
+
 def read_versioned_part(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """A companion table of the current version, or None before the first commit."""
     location = current_location(spark, root)

@@ -58,31 +58,49 @@ def _sums(config: ProfileConfig) -> list:
     return [F.sum(c).alias(c) for c in cols]
 
 
+def _with_empty_combination(counts: DataFrame, config: ProfileConfig) -> DataFrame:
+    """Add one all-NULL combination with zero rows.
+
+    It guarantees a grand-total row even for empty input, so the root comes
+    out of the same rollup as every other group and the cases are read once.
+    The groups it alone creates have zero rows and are dropped afterwards.
+    """
+    spark = counts.sparkSession
+    empty = spark.range(1).select(*[
+        F.lit(0).cast("bigint").alias(c) if c == "n" else F.lit(None).cast(counts.schema[c].dataType).alias(c)
+        for c in counts.columns
+    ])
+    return counts.unionByName(empty)
+
+
 def rollup_groups(counts: DataFrame, config: ProfileConfig) -> DataFrame:
-    """Every group of every feature prefix of length 1..K, from the combination counts.
+    """The root and every group of every feature prefix of length 1..K, from the combination counts.
 
     NULL feature values are groups of their own: ``grouping_id()`` tells a
     real NULL from a rolled-up subtotal.  Returns the typed features (NULL past
-    the group's depth), ``depth``, the rendered ``path`` and the summed counts.
+    the group's depth), ``depth`` (0 for the root), the rendered ``path`` and
+    the summed counts.  The root is present even for empty input.
     """
     k = len(config.features)
-    rolled = counts.rollup(*config.features).agg(*_sums(config), F.grouping_id().alias("_gid"))
+    rolled = _with_empty_combination(counts, config).rollup(*config.features).agg(
+        *_sums(config), F.grouping_id().alias("_gid")
+    )
     depth = (F.lit(k) - F.bit_count(F.col("_gid"))).cast("int")
     return (
         rolled.withColumn("depth", depth)
-        .where(F.col("depth") > 0)
+        .where((F.col("depth") == 0) | (F.col("n") > 0))
         .withColumn("path", F.slice(rendered_path(config.features, counts.schema), 1, F.col("depth")))
         .drop("_gid")
     )
 
 
 def prefix_rollup(cases: DataFrame, config: ProfileConfig) -> DataFrame:
-    """Statistics of every prefix group before any size filter.
+    """Statistics of every prefix group before any size filter (no root row).
 
     Columns: ``path``, ``depth``, ``size``, ``hit_count``, ``hit_rate`` and
     ``refusal_rate`` (fractions, NULL without non-NULL values).
     """
-    groups = rollup_groups(combination_counts(cases, config), config)
+    groups = rollup_groups(combination_counts(cases, config), config).where(F.col("depth") > 0)
     return groups.select(
         "path",
         "depth",
@@ -93,25 +111,9 @@ def prefix_rollup(cases: DataFrame, config: ProfileConfig) -> DataFrame:
     )
 
 
-def _root_group(counts: DataFrame, config: ProfileConfig) -> DataFrame:
-    """The depth-0 group of all cases; present (with zero counts) even for empty input."""
-    sums = counts.agg(*_sums(config))
-    return sums.select(
-        *[F.lit(None).cast(counts.schema[f].dataType).alias(f) for f in config.features],
-        *[F.coalesce(F.col(c), F.lit(0)).alias(c) if c == "n" else F.col(c) for c in sums.columns],
-        F.lit(0).alias("depth"),
-        F.array().cast("array<string>").alias("path"),
-    )
-
-
 def group_table(cases: DataFrame, config: ProfileConfig) -> DataFrame:
-    """The root and every prefix group with its summed counts, before the size filter.
-
-    The combination counts feed both the root and the rollup; Spark reuses
-    their shuffle, so the cases are read once.
-    """
-    counts = combination_counts(cases, config)
-    return _root_group(counts, config).unionByName(rollup_groups(counts, config))
+    """The root and every prefix group with its summed counts, before the size filter."""
+    return rollup_groups(combination_counts(cases, config), config)
 
 
 def label_groups(groups: DataFrame, config: ProfileConfig) -> DataFrame:

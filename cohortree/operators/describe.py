@@ -14,10 +14,10 @@ from .tree import combination_counts
 def bounded_sources(hit_sources: DataFrame, flag_columns: list[str] | tuple[str, ...]) -> DataFrame:
     """The source rows whose flag column is one of ``flag_columns``.
 
-    The result has at most one row per configured flag column, a bound known
-    before the job runs, so it may be broadcast.
+    No broadcast hint: nothing bounds the rows per flag column, so adaptive
+    execution decides from the measured size.
     """
-    return F.broadcast(hit_sources.where(F.col("flag_column").isin(*flag_columns)))
+    return hit_sources.where(F.col("flag_column").isin(*flag_columns))
 
 
 def source_hit_totals(cases: DataFrame, hit_sources: DataFrame,

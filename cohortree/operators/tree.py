@@ -162,5 +162,11 @@ def number_nodes(groups: DataFrame, config: ProfileConfig) -> DataFrame:
 
 
 def build_tree(cases: DataFrame, config: ProfileConfig) -> DataFrame:
-    """The materialised node table of one run (one scan of the cases)."""
-    return materialize(number_nodes(labelled_groups(cases, config), config))
+    """The materialised node table of one run (one scan of the cases).
+
+    The labelled groups are materialised before numbering: the range
+    partitioning behind the ids samples its input in a job of its own, which
+    must read stored groups rather than aggregate the cases a second time.
+    """
+    groups = materialize(labelled_groups(cases, config))
+    return materialize(number_nodes(groups, config))

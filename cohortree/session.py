@@ -53,7 +53,8 @@ def with_sequential_id(df: DataFrame, order_by: list, id_col: str, start: int =
     must identify each row, so the numbering is a total order.  The offset
     table has one row per partition, a bound known before the job runs, so it
     is broadcast.  The sorted rows are materialised first so that counting and
-    numbering see the same partitions.
+    numbering see the same partitions.  Range partitioning samples ``df`` in
+    a job of its own, so ``df`` should be stored rather than costly to compute.
     """
     spark = df.sparkSession
     if partitions is None:

@@ -85,7 +85,8 @@ def merge_changes(state: DataFrame, updates: DataFrame,
     per_change = distinct_changes(updates)
     if applied is not None:
         per_change = per_change.join(applied.select("change_id"), "change_id", "left_anti")
-    per_change = per_change.join(state.select("application_id"), "application_id", "left_semi")
+    # The left join from the state ignores changes naming no application;
+    # only the log of applied changes needs them filtered out explicitly.
     latest = per_change.groupBy("application_id").agg(
         F.count(F.lit(1)).alias("_new_changes"),
         F.max("_c").alias("_latest"),
@@ -99,7 +100,8 @@ def merge_changes(state: DataFrame, updates: DataFrame,
         "_last_change": F.when(newer, incoming).otherwise(F.col("_last_change")),
         "changes": (F.col("changes") + F.coalesce(F.col("_new_changes"), F.lit(0))).cast("bigint"),
     }).drop("_latest", "_new_changes")
-    return new_state, per_change.select("application_id", "change_id")
+    applied_now = per_change.join(state.select("application_id"), "application_id", "left_semi")
+    return new_state, applied_now.select("application_id", "change_id")
 
 
 def current_decisions(applications: DataFrame, updates: DataFrame) -> DataFrame:

@@ -134,3 +134,22 @@ def profile_descriptions(profiles: DataFrame, hit_sources: DataFrame,
             .otherwise(F.concat(F.lit("Reported by: "), F.col("_sources"), F.lit("."))),
         ).alias("description"),
     )
+
+
+def profile_lift(profiles: DataFrame, cases: DataFrame, config: ProfileConfig) -> DataFrame:
+    """Per profile: its rates relative to the rates over all cases (1.0 = no difference).
+
+    The overall rates come from one global aggregate over the cases (partial
+    per task).  A lift is NULL when the overall rate is 0 or unknown.
+    """
+    overall = cases.agg(
+        ratio(F.sum(flag_as_int(config.hit_col)), F.count(config.hit_col)).alias("_all_hit"),
+        ratio(F.sum(flag_as_int(config.refused_col)), F.count(config.refused_col)).alias("_all_refused"),
+    ).withColumn("_one", F.lit(1))
+    # The overall table has exactly one row: a broadcast hash join on a constant key.
+    joined = profiles.withColumn("_one", F.lit(1)).join(F.broadcast(overall), "_one", "left")
+    return joined.select(
+        "profile_id", "type", "size", "hit_percentage", "refusal_percentage",
+        F.when(F.col("_all_hit") > 0, F.col("hit_percentage") / F.col("_all_hit")).alias("hit_lift"),
+        F.when(F.col("_all_refused") > 0, F.col("refusal_percentage") / F.col("_all_refused")).alias("refusal_lift"),
+    )

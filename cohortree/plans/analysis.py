@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import ProfileConfig
+from ..functions.maps import utc_date
 from ..operators import cases as case_ops
 from ..operators import describe as describe_ops
 from ..operators import export as export_ops
@@ -185,3 +186,18 @@ def assign_track(applications: DataFrame, profiles: DataFrame, source_matches: D
         "application_id", "profile_id", "profile_type"
     )
     return triage_ops.assign_track(matched, source_matches)
+
+
+def match_trend(matched: DataFrame) -> DataFrame:
+    """Applications per submission month (UTC) and profile type, with the type's share of the month.
+
+    ``matched`` holds one row per application with ``submitted_at`` and
+    ``profile_type``.  The per-month totals come from the same aggregated
+    rows, so the shares of a month add up to 1.
+    """
+    counts = matched.groupBy(
+        F.trunc(utc_date("submitted_at"), "month").alias("month"), "profile_type"
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("applications"))
+    # At most three rows per month, so the month window is small.
+    month_total = F.sum("applications").over(Window.partitionBy("month"))
+    return counts.withColumn("share", F.col("applications") / month_total)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -238,28 +239,37 @@ def match_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_profiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the application table read as a stream; returns the stream's output table.
 
-    Output and progress live under the job's output folder, so running the
-    job again resumes where it stopped and adds only rows not yet matched.
+    The profiles are a fixed version of the profile table.  Output and
+    progress are kept per profile version: rerunning against the same
+    version resumes where the stream stopped and adds only rows not yet
+    matched, while a new profile version starts a stream of its own.
     """
     root = output_root(spark, data_dir)
-    profiles = _standard_profiles(spark, data_dir)
+    profiles_root = f"{root}/profiles"
+    _standard_profiles(spark, data_dir)
+    version = tables.latest_version(tables.table_history(spark, profiles_root))
+    profiles = tables.read_versioned(spark, profiles_root, version)
     schema = _applications(spark, data_dir).schema
     stream = match_stream_ops.read_file_stream(spark, data_dir, schema, path_glob="applications.parquet")
+    out = f"{root}/matches_stream/profiles_v{version}"
     query = match_stream_ops.match_stream(
-        stream, profiles, STANDARD_FEATURES,
-        output_path=f"{root}/matches_stream", checkpoint_path=f"{root}/_progress/matches_stream",
+        stream, profiles, STANDARD_FEATURES, output_path=f"{out}/data", checkpoint_path=f"{out}/_progress",
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{root}/matches_stream")
+    return spark.read.parquet(f"{out}/data")
 
 
 def post_approval_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the flag table current from partner reports read as a stream; returns the table."""
-    root = output_root(spark, data_dir)
-    table = f"{root}/hit_flags_stream"
+    """Keep a flag table current from partner reports read as a stream; returns the table.
+
+    Each call is a run of its own (fresh table and progress); within a run a
+    restart resumes from the stream's progress.
+    """
+    run = f"{output_root(spark, data_dir)}/hit_flags_stream/run-{uuid.uuid4().hex[:12]}"
+    table = f"{run}/flags"
     schema = tables.read_table(spark, data_dir, "partner_hits").schema
     reports = match_stream_ops.read_file_stream(spark, data_dir, schema, path_glob="partner_hits.parquet")
-    query = hit_stream.flag_stream(reports, _applications(spark, data_dir), table, f"{root}/_progress/hit_flags_stream")
+    query = hit_stream.flag_stream(reports, _applications(spark, data_dir), table, f"{run}/_progress")
     query.awaitTermination()
     if tables.current_location(spark, table) is None:
         return spark.createDataFrame([], hit_stream.FLAG_SCHEMA)
@@ -305,6 +315,21 @@ def profile_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def profile_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each profile's hit and refusal rates relative to the rates over all cases."""
+    cases = _cases(spark, data_dir)
+    return describe_ops.profile_lift(run_tree(cases, STANDARD).profiles, cases, STANDARD)
+
+
+def match_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of applications per profile label, from the batch matching of all applications."""
+    apps = case_ops.distinct_by_key(
+        _applications(spark, data_dir).select("application_id", "submitted_at", *STANDARD_FEATURES), "application_id"
+    )
+    profiles = run_tree(_cases(spark, data_dir), STANDARD).profiles
+    return analysis.match_trend(match_ops.match_profiles(apps, profiles, STANDARD_FEATURES, "application_id"))
+
+
 # --- comparing runs ------------------------------------------------------------------
 
 SWEEP_SETTINGS = {

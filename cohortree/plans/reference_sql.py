@@ -377,6 +377,29 @@ FROM b FULL OUTER JOIN a ON a.path = b.path"""
 POST_APPROVAL_HITS_STREAM = f"""WITH hits AS ({POST_APPROVAL_HITS})
 SELECT application_id, {", ".join(f"src_{k}" for k in range(1, 9))} FROM hits WHERE hit"""
 
+PROFILE_LIFT = f"""WITH {_tree('profile_cases')},
+overall AS (
+  SELECT CASE WHEN COUNT(hit) > 0 THEN CAST(SUM(CAST(hit AS INTEGER)) AS DOUBLE) / CAST(COUNT(hit) AS DOUBLE) END AS all_hit,
+         CASE WHEN COUNT(refused) > 0 THEN CAST(SUM(refused) AS DOUBLE) / CAST(COUNT(refused) AS DOUBLE) END AS all_refused
+  FROM profile_cases
+)
+SELECT profile_id, type, size, hit_percentage, refusal_percentage,
+       CASE WHEN all_hit > 0 THEN hit_percentage / all_hit END AS hit_lift,
+       CASE WHEN all_refused > 0 THEN refusal_percentage / all_refused END AS refusal_lift
+FROM export JOIN overall ON true"""
+
+MATCH_TREND = f"""WITH {_tree('profile_cases')}, {_APPS},
+{_matched('export', 'apps', 'application_id')},
+counts AS (
+  SELECT CAST(date_trunc('month', CAST(a.submitted_at AT TIME ZONE 'UTC' AS DATE)) AS DATE) AS month,
+         m.profile_type, CAST(COUNT(*) AS BIGINT) AS applications
+  FROM matched m JOIN apps a ON a.application_id = m.case_key
+  GROUP BY 1, 2
+)
+SELECT month, profile_type, applications,
+       CAST(applications AS DOUBLE) / CAST(SUM(applications) OVER (PARTITION BY month) AS DOUBLE) AS share
+FROM counts"""
+
 BY_QUERY = {
     "build_tree": BUILD_TREE,
     "prefix_rollup": PREFIX_ROLLUP,
@@ -410,4 +433,6 @@ BY_QUERY = {
     "profile_source_breakdown": PROFILE_SOURCE_BREAKDOWN,
     "parameter_sweep": PARAMETER_SWEEP,
     "profile_drift": PROFILE_DRIFT,
+    "profile_lift": PROFILE_LIFT,
+    "match_trend": MATCH_TREND,
 }

@@ -29,6 +29,7 @@ def type_color(profile_type: str | Column) -> Column:
 
 
 def node_fill_color(depth: str | Column, profile_type: str | Column) -> Column:
+    """Fill colour of a node: the root's own colour, else its type's."""
     d = F.col(depth) if isinstance(depth, str) else depth
     return F.when(d == 0, F.lit(ROOT_COLOR)).otherwise(type_color(profile_type))
 

@@ -47,5 +47,6 @@ def classify(hit_rate: Column, refusal_rate: Column, config: ProfileConfig) -> C
 
 
 def is_decisive(profile_type: str | Column) -> Column:
+    """True for ``chance`` and ``risk``, the labels that make a profile."""
     t = F.col(profile_type) if isinstance(profile_type, str) else profile_type
     return t.isin(CHANCE, RISK)

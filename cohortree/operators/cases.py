@@ -33,6 +33,7 @@ def years_before(day: dt.date, years: int) -> dt.date:
 
 
 def as_date(value: str | dt.date) -> dt.date:
+    """A date from a date or an ISO ``YYYY-MM-DD`` string."""
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 

@@ -75,10 +75,12 @@ def layer_row_number(nodes: DataFrame) -> DataFrame:
 
 
 def node_colors(nodes: DataFrame) -> DataFrame:
+    """``node_id`` and ``fillcolor`` per node."""
     return nodes.select("node_id", node_fill_color("depth", "profile_type").alias("fillcolor"))
 
 
 def node_labels(nodes: DataFrame) -> DataFrame:
+    """``node_id`` and the multi-line display ``label`` per node."""
     return nodes.select(
         "node_id",
         node_label(F.col("node_id"), F.col("key"), F.col("hit_percentage"), F.col("refusal_percentage"),
@@ -87,6 +89,7 @@ def node_labels(nodes: DataFrame) -> DataFrame:
 
 
 def node_hashes(nodes: DataFrame, feature_names: list[str] | tuple[str, ...]) -> DataFrame:
+    """``node_id`` and the stable ``path_hash`` per node."""
     return nodes.select("node_id", path_hash(feature_names, F.col("path"), F.col("depth")).alias("path_hash"))
 
 

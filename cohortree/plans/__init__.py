@@ -1,0 +1 @@
+"""Ready-made pipelines and jobs built from the operators, with reference SQL for the standard jobs."""

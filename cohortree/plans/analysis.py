@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..config import ProfileConfig
 from ..functions.maps import utc_date
 from ..operators import cases as case_ops
-from ..operators import describe as describe_ops
 from ..operators import export as export_ops
 from ..operators import matching as match_ops
 from ..operators import prune as prune_ops
@@ -109,10 +108,6 @@ def match_summary(matched: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
-def source_hit_totals(cases: DataFrame, hit_sources: DataFrame, flag_columns: tuple[str, ...]) -> DataFrame:
-    return describe_ops.source_hit_totals(cases, hit_sources, flag_columns)
-
-
 def parameter_sweep(cases: DataFrame, settings: dict[str, ProfileConfig]) -> DataFrame:
     """Profiles under several settings from one scan of the cases.
 
@@ -174,10 +169,6 @@ def profile_drift(cases: DataFrame, config: ProfileConfig, before: tuple[dt.date
     )
 
 
-def source_matching(applications: DataFrame, reports: DataFrame) -> DataFrame:
-    return triage_ops.source_matching(applications, reports)
-
-
 def assign_track(applications: DataFrame, profiles: DataFrame, source_matches: DataFrame,
                  features: tuple[str, ...]) -> DataFrame:
     """Track per application from its matched profile and the sources holding information on it."""

@@ -21,11 +21,11 @@ from ..config import ProfileConfig
 from ..functions.maps import utc_date
 from ..operators import cases as case_ops
 from ..operators import describe as describe_ops
-from ..operators import export as export_ops
 from ..operators import hierarchy as tree_views
 from ..operators import matching as match_ops
 from ..operators import prune as prune_ops
 from ..operators import tree as tree_ops
+from ..operators import triage as triage_ops
 from ..session import materialize, shared_dir
 from ..sources import tables
 from ..streaming import hits as hit_stream
@@ -51,6 +51,7 @@ STANDARD = ProfileConfig(
     source_cols=SOURCE_COLUMNS,
 )
 CASE_TABLE = "profile_cases"
+TREE_COLUMNS = ["node_id", "parent_id", "depth", "path", "key", "profile_type", "total_count"]
 # Five-year windows of the scheduled refresh and of case preparation.
 LOOKBACK_AS_OF = dt.date(2025, 1, 1)
 PREPARE_START, PREPARE_END = dt.date(2020, 7, 1), dt.date(2025, 7, 1)
@@ -85,22 +86,23 @@ def prefix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_ops.prefix_rollup(_cases(spark, data_dir), STANDARD)
 
 
-TREE_COLUMNS = ["node_id", "parent_id", "depth", "path", "key", "profile_type", "total_count"]
-
-
 def prune_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pruned tree: nodes that are decisive or lead to one, minus the families collapsed into a uniform parent."""
     return prune_ops.prune_tree(_nodes(spark, data_dir), STANDARD.min_depth).select(*TREE_COLUMNS)
 
 
 def filter_min_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pruned tree without leaves defined by fewer than the minimum number of features (profiles and their ancestors)."""
     return run_tree(_cases(spark, data_dir), STANDARD).filtered.select(*TREE_COLUMNS)
 
 
 def export_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per profile: type, rates as fractions, size, hits per source and the defining feature values."""
     return run_tree(_cases(spark, data_dir), STANDARD).profiles
 
 
 def dataset_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The case table's current version: the largest version in its history, whatever the row order."""
     return tables.dataset_version(tables.read_table(spark, data_dir, "case_table_history"))
 
 
@@ -114,6 +116,7 @@ def generate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Node counts per depth at each stage: built, pruned, depth-filtered and exported profiles."""
     run = run_tree(_cases(spark, data_dir), STANDARD)
     return tree_views.tree_summary(
         {"built": run.nodes, "pruned": run.pruned, "filtered": run.filtered}, run.profiles
@@ -121,50 +124,61 @@ def tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position of each group within its tree layer, from 1, in feature-value order."""
     return tree_views.layer_row_number(_nodes(spark, data_dir))
 
 
 def parent_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges from each group to its parent group, coloured by the child's label, for drawing the tree."""
     return tree_views.parent_edges(_nodes(spark, data_dir))
 
 
 def leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of the built tree without kept subgroups."""
     return tree_views.leaves(_nodes(spark, data_dir))
 
 
 def child_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parent of a leaf: number of children, whether all are leaves, and their distinct labels."""
     return tree_views.child_summary(_nodes(spark, data_dir))
 
 
 def drop_neutral_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first pruning rule alone: inbetween leaves removed until none is left (the live nodes)."""
     return prune_ops.live_nodes(_nodes(spark, data_dir)).select("node_id", "depth", "profile_type")
 
 
 def collapse_uniform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second pruning rule alone: children removed below nodes whose whole subtree shares their label."""
     nodes = _nodes(spark, data_dir)
     return prune_ops.collapse_uniform(nodes, STANDARD.min_depth).select("node_id", "depth", "profile_type")
 
 
 def leaf_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes from the root down to each leaf of the pruned tree, one row per step."""
     pruned = prune_ops.prune_tree(_nodes(spark, data_dir), STANDARD.min_depth)
     return tree_views.leaf_paths(materialize(pruned))
 
 
 def path_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stable identifier per node from its feature names and values alone, for joining nodes across runs."""
     return tree_views.node_hashes(_nodes(spark, data_dir), STANDARD.features)
 
 
 def node_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display label per node with id, value, both rates and size, for drawing the tree."""
     return tree_views.node_labels(_nodes(spark, data_dir))
 
 
 def node_color(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill colour per node by label (the root has its own), for drawing the tree."""
     return tree_views.node_colors(_nodes(spark, data_dir))
 
 
 # --- case preparation --------------------------------------------------------------
 
 def lookback_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases decided in the five years up to the refresh date (start exclusive, end inclusive)."""
     return case_ops.lookback_window(_cases(spark, data_dir), LOOKBACK_AS_OF, 5)
 
 
@@ -212,6 +226,7 @@ def prepare_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_and_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From raw tables to labels: merge decisions, prepare cases, build profiles, match open applications."""
     return analysis.refresh_and_match(
         _applications(spark, data_dir),
         tables.read_table(spark, data_dir, "application_updates"),
@@ -277,6 +292,7 @@ def post_approval_hits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_training_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of a profile run: every training case matched back, counted per profile next to its size."""
     profiles = _standard_profiles(spark, data_dir)
     return analysis.match_training_cases(_cases(spark, data_dir), profiles, STANDARD_FEATURES)
 
@@ -293,22 +309,26 @@ def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- descriptive statistics ------------------------------------------------------------
 
 def source_hit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases with a true flag per partner source over the whole case table."""
     return describe_ops.source_hit_totals(
         _cases(spark, data_dir), tables.read_table(spark, data_dir, "hit_sources"), SOURCE_COLUMNS
     )
 
 
 def feature_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and outcome rates per value of each feature, to judge feature order, cardinality and spellings."""
     return describe_ops.feature_value_stats(_cases(spark, data_dir), STANDARD)
 
 
 def profile_source_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per profile and partner source: hits and their share of the profile's source hits."""
     return describe_ops.profile_source_breakdown(
         _standard_profiles(spark, data_dir), tables.read_table(spark, data_dir, "hit_sources"), SOURCE_COLUMNS
     )
 
 
 def profile_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A readable description per profile for the officer handling a matched application."""
     profiles = run_tree(_cases(spark, data_dir), STANDARD).profiles
     return describe_ops.profile_descriptions(
         profiles, tables.read_table(spark, data_dir, "hit_sources"), STANDARD_FEATURES, SOURCE_COLUMNS
@@ -342,22 +362,26 @@ SWEEP_SETTINGS = {
 
 
 def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles under five settings from one scan of the cases, to compare runs by parameter set."""
     return analysis.parameter_sweep(_cases(spark, data_dir), SWEEP_SETTINGS)
 
 
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles of two five-year windows side by side: added, removed, label changed or the same."""
     return analysis.profile_drift(_cases(spark, data_dir), STANDARD, DRIFT_BEFORE, DRIFT_AFTER)
 
 
 # --- triage --------------------------------------------------------------------------
 
 def source_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analysis.source_matching(_applications(spark, data_dir), tables.read_table(spark, data_dir, "partner_hits"))
+    """Per application: which partner sources held information on its applicant when it was submitted."""
+    return triage_ops.source_matching(_applications(spark, data_dir), tables.read_table(spark, data_dir, "partner_hits"))
 
 
 def assign_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handling track (fast, regular, intensive) per application from its profile and source matches."""
     apps = _applications(spark, data_dir)
     profiles = run_tree(_cases(spark, data_dir), STANDARD).profiles
-    sources = analysis.source_matching(apps, tables.read_table(spark, data_dir, "partner_hits"))
+    sources = triage_ops.source_matching(apps, tables.read_table(spark, data_dir, "partner_hits"))
     return analysis.assign_track(apps, profiles, sources, STANDARD_FEATURES)
 

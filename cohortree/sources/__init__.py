@@ -1,0 +1 @@
+"""Table access: parquet inputs, dataset versions and versioned table writes."""

@@ -36,6 +36,7 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Table ``name`` of a folder of parquet tables."""
     return spark.read.parquet(table_path(base, name))
 
 
@@ -72,6 +73,7 @@ def table_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_location(spark: SparkSession, root: str) -> str | None:
+    """Data folder of the current version of a versioned table, None before the first commit."""
     history = table_history(spark, root)
     row = history.orderBy(F.col("version").desc()).select("location").first()
     return None if row is None else row["location"]

@@ -16,6 +16,7 @@ import datetime as dt
 import getpass
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -40,6 +41,24 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def load_cases(spark: SparkSession, source: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """The case table from a catalog table name or a parquet location, optionally projected.
+
+    Projecting before anything else lets the scan read only the columns the
+    run needs.  Nothing is cached: the profile run reads the cases once.
+    """
+    df = spark.read.parquet(source) if "/" in source else spark.table(source)
+    return df.select(*columns) if columns else df
+
+
+def catalog_history(spark: SparkSession, table: str) -> DataFrame | None:
+    """The version history of a catalog table whose format records one, else None."""
+    try:
+        return spark.sql(f"DESCRIBE HISTORY {table}").select(F.col("version").cast("bigint").alias("version"))
+    except PySparkException:
+        return None
+
+
 def dataset_version(history: DataFrame) -> DataFrame:
     """One row, ``version``: the largest version in a version history.
 

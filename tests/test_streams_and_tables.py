@@ -129,3 +129,14 @@ def test_flag_stream_survives_restart(spark, small, tmp_path):
     batch = jobs.post_approval_hits(spark, small).where("hit").drop("decision", "hit")
     assert got == spark_rows(batch)
     assert tables.latest_version(tables.table_history(spark, table)) >= 2
+
+
+def test_load_cases_from_catalog_or_path(spark, small):
+    path = f"{small}/profile_cases.parquet"
+    spark.read.parquet(path).createOrReplaceTempView("cases_view")
+    by_name = tables.load_cases(spark, "cases_view", ["case_id", "nationality"])
+    by_path = tables.load_cases(spark, path, ["case_id", "nationality"])
+    assert by_name.columns == ["case_id", "nationality"]
+    assert spark_rows(by_name) == spark_rows(by_path)
+    # A plain view has no version history.
+    assert tables.catalog_history(spark, "cases_view") is None

@@ -131,7 +131,7 @@ def label_groups(groups: DataFrame, config: ProfileConfig) -> DataFrame:
         *config.features,
         "depth",
         "path",
-        F.when(is_root, F.lit(ROOT_KEY)).otherwise(F.element_at("path", F.greatest(F.col("depth"), F.lit(1)))).alias("key"),
+        F.when(is_root, F.lit(ROOT_KEY)).otherwise(F.try_element_at("path", F.col("depth"))).alias("key"),
         F.when(is_root, F.lit(INBETWEEN)).otherwise(classify(hit_rate, refusal_rate, config)).alias("profile_type"),
         F.col("n").cast("bigint").alias("total_count"),
         F.when(~is_root, F.col("hit_sum")).cast("bigint").alias("hit_count"),

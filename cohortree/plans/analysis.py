@@ -172,11 +172,12 @@ def profile_drift(cases: DataFrame, config: ProfileConfig, before: tuple[dt.date
 def assign_track(applications: DataFrame, profiles: DataFrame, source_matches: DataFrame,
                  features: tuple[str, ...]) -> DataFrame:
     """Track per application from its matched profile and the sources holding information on it."""
-    apps = case_ops.distinct_by_key(applications.select("application_id", *features), "application_id")
+    apps = applications.select("application_id", *features)
     matched = match_ops.match_profiles(apps, profiles, features, "application_id").select(
         "application_id", "profile_id", "profile_type"
     )
-    return triage_ops.assign_track(matched, source_matches)
+    # Copies get the same match; collapse them after matching, on narrow rows.
+    return triage_ops.assign_track(case_ops.distinct_by_key(matched, "application_id"), source_matches)
 
 
 def match_trend(matched: DataFrame) -> DataFrame:

@@ -243,12 +243,14 @@ def _standard_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile of every application (one row per application_id)."""
-    apps = case_ops.distinct_by_key(
-        _applications(spark, data_dir).select("application_id", *STANDARD_FEATURES), "application_id"
-    )
+    """Profile of every application (one row per application_id).
+
+    Repeated deliveries are exact copies and get the same match, so matching
+    runs map-side first and only the narrow result is shuffled to collapse them.
+    """
+    apps = _applications(spark, data_dir).select("application_id", *STANDARD_FEATURES)
     matched = match_ops.match_profiles(apps, _standard_profiles(spark, data_dir), STANDARD_FEATURES, "application_id")
-    return matched.select("application_id", "profile_id", "profile_type")
+    return case_ops.distinct_by_key(matched.select("application_id", "profile_id", "profile_type"), "application_id")
 
 
 def match_profiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,11 +301,10 @@ def match_training_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications per deciding office and profile type, from the batch matching."""
-    apps = case_ops.distinct_by_key(
-        _applications(spark, data_dir).select("application_id", "post_code", *STANDARD_FEATURES), "application_id"
-    )
+    apps = _applications(spark, data_dir).select("application_id", *STANDARD_FEATURES)
     matched = match_ops.match_profiles(apps, _standard_profiles(spark, data_dir), STANDARD_FEATURES, "application_id")
-    return analysis.match_summary(matched, tables.read_table(spark, data_dir, "posts"))
+    one_each = case_ops.distinct_by_key(matched.select("application_id", "post_code", "profile_type"), "application_id")
+    return analysis.match_summary(one_each, tables.read_table(spark, data_dir, "posts"))
 
 
 # --- descriptive statistics ------------------------------------------------------------

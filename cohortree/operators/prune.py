@@ -78,8 +78,13 @@ def profile_nodes(nodes: DataFrame, min_depth: int) -> DataFrame:
 
 
 def tree_leaves(tree: DataFrame) -> DataFrame:
-    """Non-root nodes of ``tree`` that are no node's parent."""
-    parents = tree.where(F.col("parent_id").isNotNull()).select(F.col("parent_id").alias("node_id"))
+    """Non-root nodes of ``tree`` that are no node's parent.
+
+    Parent ids repeat once per child (the root's once per first-level
+    group), so they are made distinct first: a partially aggregated shuffle
+    whose partitioning the anti join reuses.
+    """
+    parents = tree.where(F.col("parent_id").isNotNull()).select(F.col("parent_id").alias("node_id")).distinct()
     return tree.where(F.col("depth") > 0).join(parents, "node_id", "left_anti")
 
 

@@ -64,3 +64,16 @@ def test_parent_links_and_root(tiny_run):
         run.nodes.alias("p"), F.col("c.parent_id") == F.col("p.node_id"), "left_anti"
     ).where("c.depth > 0")
     assert orphans.count() == 0
+
+
+def test_function_interface_gives_the_same_profiles(spark, tiny_run):
+    from cohortree import api
+    cases, run = tiny_run
+    nodes, params = api.build_tree(cases, ["f1", "f2", "f3", "f4"], 10, 20, 50, 10, min_depth_required=2)
+    assert params["minimal_groupsize"] == 10 and params["features_ordered"] == ["f1", "f2", "f3", "f4"]
+    pruned = api.prune_tree(nodes, min_depth_required=2)
+    filtered = api.filter_leaves_under_minimum_depth(pruned, min_depth_required=2)
+    profiles = api.export_profiles(filtered, ["f1", "f2", "f3", "f4"])
+    cols = ["profile_id", "node_id", "type", "size"]
+    assert [tuple(r) for r in profiles.select(*cols).orderBy("profile_id").collect()] == \
+        [tuple(r) for r in run.profiles.select(*cols).orderBy("profile_id").collect()]

@@ -6,11 +6,8 @@ part in building or pruning the tree.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 from ..config import ROOT_KEY
 
@@ -34,16 +31,41 @@ def node_fill_color(depth: str | Column, profile_type: str | Column) -> Column:
     return F.when(d == 0, F.lit(ROOT_COLOR)).otherwise(type_color(profile_type))
 
 
-@pandas_udf(StringType())
-def fixed3(values: pd.Series) -> pd.Series:
-    """Text of a double with exactly three decimals, rounded from the exact binary value.
+def fixed3(value: str | Column) -> Column:
+    """Text of a double with exactly three decimals, rounded half to even from its exact binary value.
 
-    Python's formatter rounds the exact double half to even (1.5625 gives
-    1.562, 0.0005 gives 0.001); Spark's ``format_number`` rounds the shortest
-    decimal form instead and ``format_string`` rounds half up, so neither fits.
-    NULL gives ``NULL``.
+    This is what Python's ``format(x, ".3f")`` prints (1.5625 gives 1.562,
+    0.0005 gives 0.001 because that double is slightly above one half of the
+    last place).  Spark's ``format_number`` rounds the shortest decimal form
+    instead, and ``format_string`` rounds half up, so neither fits.
+
+    The exact product ``|x| * 1000 = p + err`` comes from Dekker's splitting
+    of ``|x|`` into two halves whose products with 1000 are exact; the sign
+    of ``(p - floor(p) - 0.5) + err`` then tells exactly whether the value
+    lies below, above or on the rounding midpoint.  All of it is plain double
+    arithmetic, so it stays inside generated code.  NULL gives ``NULL``.
     """
-    return values.map(lambda v: "NULL" if v is None or pd.isna(v) else f"{v:.3f}")
+    x = F.col(value) if isinstance(value, str) else value
+    a = F.abs(x)
+    p = a * F.lit(1000.0)
+    c = a * F.lit(134217729.0)
+    hi = c - (c - a)
+    lo = a - hi
+    err = (hi * F.lit(1000.0) - p) + lo * F.lit(1000.0)
+    whole = F.floor(p)
+    side = ((p - whole) - F.lit(0.5)) + err
+    k = (
+        F.when(side > 0, whole + 1)
+        .when(side < 0, whole)
+        .when(whole % 2 == 0, whole)
+        .otherwise(whole + 1)
+    )
+    text = F.concat(
+        F.when(x < 0, F.lit("-")).otherwise(F.lit("")),
+        (k / F.lit(1000)).cast("bigint").cast("string"), F.lit("."),
+        F.lpad((k % 1000).cast("string"), 3, "0"),
+    )
+    return F.when(x.isNull(), F.lit("NULL")).otherwise(text)
 
 
 def node_label(node_id: Column, key: Column, hit_pct: Column, refusal_pct: Column,

@@ -43,6 +43,14 @@ def test_three_decimal_rounding_uses_the_exact_double(spark):
     assert got[0] == "1.562"
 
 
+def test_three_decimal_rounding_on_rates_and_midpoints(spark):
+    values = [k / n * 100 for n in range(1, 120) for k in range(n + 1)]
+    values += [(k + 0.5) / 1000 for k in range(0, 100000, 37)] + [-0.0004, -1.5625, 99.9995]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    rows = df.select("x", fixed3("x").alias("t")).collect()
+    assert [r.t for r in rows] == [f"{r.x:.3f}" for r in rows]
+
+
 def test_source_matching_against_brute_force(spark, odd):
     apps = spark.read.parquet(f"{odd}/applications.parquet")
     reports = spark.read.parquet(f"{odd}/partner_hits.parquet")

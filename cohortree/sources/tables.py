@@ -93,8 +93,7 @@ def table_history(spark: SparkSession, root: str) -> DataFrame:
 
 def current_location(spark: SparkSession, root: str) -> str | None:
     """Data folder of the current version of a versioned table, None before the first commit."""
-    history = table_history(spark, root)
-    row = history.orderBy(F.col("version").desc()).select("location").first()
+    row = table_history(spark, root).agg(F.max_by("location", "version").alias("location")).first()
     return None if row is None else row["location"]
 
 
@@ -103,10 +102,10 @@ def read_versioned(spark: SparkSession, root: str, version: int | None = None) -
     history = table_history(spark, root)
     if version is not None:
         history = history.where(F.col("version") == version)
-    row = history.orderBy(F.col("version").desc()).select("location").first()
-    if row is None:
+    location = history.agg(F.max_by("location", "version").alias("location")).first()["location"]
+    if location is None:
         raise FileNotFoundError(f"no committed version of the table at {root}")
-    return spark.read.parquet(row["location"])
+    return spark.read.parquet(location)
 
 
 def write_versioned(df: DataFrame, root: str, operation: str,

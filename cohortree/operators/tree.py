@@ -116,21 +116,23 @@ def group_table(cases: DataFrame, config: ProfileConfig) -> DataFrame:
     return rollup_groups(combination_counts(cases, config), config)
 
 
-def label_groups(groups: DataFrame, config: ProfileConfig) -> DataFrame:
-    """Keep the root and groups of at least ``min_group_size`` cases; add key, type and statistics.
+def size_filter(groups: DataFrame, min_group_size: int) -> DataFrame:
+    """The root and the groups of at least ``min_group_size`` cases."""
+    return groups.where((F.col("depth") == 0) | (F.col("n") >= F.lit(min_group_size)))
+
+
+def label_columns(config: ProfileConfig) -> list:
+    """Key, type and statistics of a group from its summed counts.
 
     The root is always ``inbetween``, keyed ``all applications``, without
-    rates, hit count or source counts.
+    rates, hit count or source counts.  Types come from the exact rates
+    (sums divided by non-NULL counts), never from the rounded percentages.
     """
     hit_rate = ratio("hit_sum", "hit_n")
     refusal_rate = ratio("refused_sum", "refused_n")
     is_root = F.col("depth") == 0
     hit_counts = counts_map(config.source_cols, [_src_sum(i) for i in range(len(config.source_cols))])
-    kept = groups.where(is_root | (F.col("n") >= F.lit(config.min_group_size)))
-    return kept.select(
-        *config.features,
-        "depth",
-        "path",
+    return [
         F.when(is_root, F.lit(ROOT_KEY)).otherwise(F.try_element_at("path", F.col("depth"))).alias("key"),
         F.when(is_root, F.lit(INBETWEEN)).otherwise(classify(hit_rate, refusal_rate, config)).alias("profile_type"),
         F.col("n").cast("bigint").alias("total_count"),
@@ -138,7 +140,12 @@ def label_groups(groups: DataFrame, config: ProfileConfig) -> DataFrame:
         F.when(~is_root, hit_rate * F.lit(100.0)).alias("hit_percentage"),
         F.when(~is_root, refusal_rate * F.lit(100.0)).alias("refusal_percentage"),
         F.when(~is_root, hit_counts).alias("hit_counts"),
-    )
+    ]
+
+
+def label_groups(groups: DataFrame, config: ProfileConfig) -> DataFrame:
+    """Keep the root and groups of at least ``min_group_size`` cases; add key, type and statistics."""
+    return size_filter(groups, config.min_group_size).select(*config.features, "depth", "path", *label_columns(config))
 
 
 def labelled_groups(cases: DataFrame, config: ProfileConfig) -> DataFrame:
@@ -146,19 +153,34 @@ def labelled_groups(cases: DataFrame, config: ProfileConfig) -> DataFrame:
     return label_groups(group_table(cases, config), config)
 
 
-def number_nodes(groups: DataFrame, config: ProfileConfig) -> DataFrame:
-    """Give node ids in breadth-first order and link every node to its parent.
+def number_groups(groups: DataFrame, features: tuple[str, ...]) -> DataFrame:
+    """Give groups node ids in breadth-first order and link every group to its parent.
 
     Ids run from 0 (the root) by depth, then by the typed feature values in
     ascending order: numbers numerically, text by code point, false before
-    true, NULL first.  The parent is the node whose path is the child's path
+    true, NULL first.  The parent is the group whose path is the child's path
     without its last element; a child group is never larger than its parent,
-    so the size filter leaves no orphan.
+    so a size filter leaves no orphan.  The typed feature columns are
+    dropped; every other column is kept.
     """
-    numbered = with_sequential_id(groups, ["depth", *config.features], "node_id")
-    numbered = numbered.drop(*config.features).withColumn("parent_path", parent_path("path", "depth"))
+    numbered = with_sequential_id(groups, ["depth", *features], "node_id")
+    numbered = numbered.drop(*features).withColumn("parent_path", parent_path("path", "depth"))
     parents = numbered.select(F.col("path").alias("parent_path"), F.col("node_id").alias("parent_id"))
-    return numbered.join(parents, "parent_path", "left").select(*NODE_COLUMNS)
+    return numbered.join(parents, "parent_path", "left").drop("parent_path")
+
+
+def number_nodes(groups: DataFrame, config: ProfileConfig) -> DataFrame:
+    """Node table (``NODE_COLUMNS``) from labelled groups; see ``number_groups`` for the ids."""
+    return number_groups(groups, config.features).select(*NODE_COLUMNS)
+
+
+def relabel(numbered: DataFrame, config: ProfileConfig) -> DataFrame:
+    """Node table of ``config`` from numbered, unlabelled groups that passed its size filter.
+
+    Lets runs that share features and size bound but differ in thresholds
+    share one numbering.
+    """
+    return numbered.select("node_id", "parent_id", "depth", "path", *label_columns(config)).select(*NODE_COLUMNS)
 
 
 def build_tree(cases: DataFrame, config: ProfileConfig) -> DataFrame:

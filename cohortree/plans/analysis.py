@@ -112,9 +112,9 @@ def parameter_sweep(cases: DataFrame, settings: dict[str, ProfileConfig]) -> Dat
     """Profiles under several settings from one scan of the cases.
 
     Group statistics do not depend on the thresholds, size bound or depth, so
-    the group table is computed once (down to the smallest size bound) and
-    each setting only relabels, numbers, prunes and exports it.  Settings must
-    share features and flag columns.
+    the group table is computed once (down to the smallest size bound), then
+    numbered once per distinct size bound; each setting only relabels,
+    prunes and exports.  Settings must share features and flag columns.
     """
     configs = list(settings.values())
     base = configs[0]
@@ -123,16 +123,20 @@ def parameter_sweep(cases: DataFrame, settings: dict[str, ProfileConfig]) -> Dat
                 base.features, base.hit_col, base.refused_col, base.source_cols):
             raise ValueError("all settings of a sweep must share features and flag columns")
     smallest = min(cfg.min_group_size for cfg in configs)
-    groups = materialize(
-        tree_ops.group_table(cases, base).where((F.col("depth") == 0) | (F.col("n") >= F.lit(smallest)))
-    )
-    parts = []
+    groups = materialize(tree_ops.size_filter(tree_ops.group_table(cases, base), smallest))
+    by_size: dict[int, list[tuple[str, ProfileConfig]]] = {}
     for name, cfg in settings.items():
-        nodes = materialize(tree_ops.number_nodes(tree_ops.label_groups(groups, cfg), cfg))
-        pruned = materialize(prune_ops.prune_tree(nodes, cfg.min_depth))
-        filtered = prune_ops.filter_min_depth(pruned, cfg.min_depth)
-        profiles = export_ops.export_profiles(filtered, cfg.features)
-        parts.append(profiles.select(F.lit(name).alias("setting"), "profile_id", "features", "type", "size"))
+        by_size.setdefault(cfg.min_group_size, []).append((name, cfg))
+    parts = []
+    for size, members in by_size.items():
+        # Settings with the same size bound share the groups, so they share ids and parents too.
+        numbered = materialize(tree_ops.number_groups(tree_ops.size_filter(groups, size), base.features))
+        for name, cfg in members:
+            nodes = tree_ops.relabel(numbered, cfg)
+            pruned = materialize(prune_ops.prune_tree(nodes, cfg.min_depth))
+            filtered = prune_ops.filter_min_depth(pruned, cfg.min_depth)
+            profiles = export_ops.export_profiles(filtered, cfg.features)
+            parts.append(profiles.select(F.lit(name).alias("setting"), "profile_id", "features", "type", "size"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -14,7 +14,7 @@ Node table columns: ``node_id``, ``parent_id``, ``depth``, ``path``, ``key``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import ROOT_KEY, ProfileConfig
@@ -33,6 +33,27 @@ def _src_sum(i: int) -> str:
     return f"_src_{i}"
 
 
+def count_columns(config: ProfileConfig) -> list[str]:
+    """Names of the summed counts carried by every group."""
+    return ["n", "hit_sum", "hit_n", "refused_sum", "refused_n"] + [_src_sum(i) for i in range(len(config.source_cols))]
+
+
+def _count_aggs(config: ProfileConfig, condition: Column | None = None, suffix: str = "") -> list[Column]:
+    """The per-group counts, over all rows or only over rows where ``condition`` holds."""
+    def kept(expr: Column) -> Column:
+        return expr if condition is None else F.when(condition, expr)
+
+    aggs = [
+        (F.count(F.lit(1)) if condition is None else F.count_if(condition)).alias("n"),
+        F.sum(kept(flag_as_int(config.hit_col))).alias("hit_sum"),
+        F.count(kept(F.col(config.hit_col))).alias("hit_n"),
+        F.sum(kept(flag_as_int(config.refused_col))).alias("refused_sum"),
+        F.count(kept(F.col(config.refused_col))).alias("refused_n"),
+    ]
+    aggs += [F.sum(kept(flag_as_int(c))).alias(_src_sum(i)) for i, c in enumerate(config.source_cols)]
+    return [a.alias(name + suffix) for a, name in zip(aggs, count_columns(config))]
+
+
 def combination_counts(cases: DataFrame, config: ProfileConfig) -> DataFrame:
     """Counts per distinct combination of all K features.
 
@@ -41,24 +62,10 @@ def combination_counts(cases: DataFrame, config: ProfileConfig) -> DataFrame:
     sum per source flag.  Only the configured columns are read from the scan.
     """
     config.check_schema(cases.schema)
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.sum(flag_as_int(config.hit_col)).alias("hit_sum"),
-        F.count(config.hit_col).alias("hit_n"),
-        F.sum(flag_as_int(config.refused_col)).alias("refused_sum"),
-        F.count(config.refused_col).alias("refused_n"),
-    ]
-    aggs += [F.sum(flag_as_int(c)).alias(_src_sum(i)) for i, c in enumerate(config.source_cols)]
-    return cases.groupBy(*config.features).agg(*aggs)
+    return cases.groupBy(*config.features).agg(*_count_aggs(config))
 
 
-def _sums(config: ProfileConfig) -> list:
-    cols = ["n", "hit_sum", "hit_n", "refused_sum", "refused_n"]
-    cols += [_src_sum(i) for i in range(len(config.source_cols))]
-    return [F.sum(c).alias(c) for c in cols]
-
-
-def _with_empty_combination(counts: DataFrame, config: ProfileConfig) -> DataFrame:
+def _with_empty_combination(counts: DataFrame, count_cols: list[str]) -> DataFrame:
     """Add one all-NULL combination with zero rows.
 
     It guarantees a grand-total row even for empty input, so the root comes
@@ -66,13 +73,28 @@ def _with_empty_combination(counts: DataFrame, config: ProfileConfig) -> DataFra
     The groups it alone creates have zero rows and are dropped afterwards.
     """
     spark = counts.sparkSession
+    # Row counts and non-NULL counts are 0, sums NULL, as for any empty group.
+    zero = {c for c in count_cols if c.split("__")[0] in ("n", "hit_n", "refused_n")}
     empty = spark.range(1).select(*[
-        F.lit(0).cast("bigint").alias(c) if c == "n" else F.lit(None).cast(counts.schema[c].dataType).alias(c)
+        F.lit(0).cast("bigint").alias(c) if c in zero else F.lit(None).cast(counts.schema[c].dataType).alias(c)
         for c in counts.columns
     ])
     return counts.unionByName(empty)
 
 
+def _rollup(counts: DataFrame, config: ProfileConfig, count_cols: list[str]) -> DataFrame:
+    """Sum ``count_cols`` over every feature prefix; adds ``depth`` and the rendered ``path``."""
+    k = len(config.features)
+    rolled = _with_empty_combination(counts, count_cols).rollup(*config.features).agg(
+        *[F.sum(c).alias(c) for c in count_cols], F.grouping_id().alias("_gid")
+    )
+    return (
+        rolled.withColumn("depth", (F.lit(k) - F.bit_count(F.col("_gid"))).cast("int"))
+        .withColumn("path", F.slice(rendered_path(config.features, counts.schema), 1, F.col("depth")))
+        .drop("_gid")
+    )
+
+
 def rollup_groups(counts: DataFrame, config: ProfileConfig) -> DataFrame:
     """The root and every group of every feature prefix of length 1..K, from the combination counts.
 
@@ -81,17 +103,36 @@ def rollup_groups(counts: DataFrame, config: ProfileConfig) -> DataFrame:
     the group's depth), ``depth`` (0 for the root), the rendered ``path`` and
     the summed counts.  The root is present even for empty input.
     """
-    k = len(config.features)
-    rolled = _with_empty_combination(counts, config).rollup(*config.features).agg(
-        *_sums(config), F.grouping_id().alias("_gid")
-    )
-    depth = (F.lit(k) - F.bit_count(F.col("_gid"))).cast("int")
-    return (
-        rolled.withColumn("depth", depth)
-        .where((F.col("depth") == 0) | (F.col("n") > 0))
-        .withColumn("path", F.slice(rendered_path(config.features, counts.schema), 1, F.col("depth")))
-        .drop("_gid")
-    )
+    rolled = _rollup(counts, config, count_columns(config))
+    return rolled.where((F.col("depth") == 0) | (F.col("n") > 0))
+
+
+def segment_group_tables(cases: DataFrame, config: ProfileConfig,
+                         segments: dict[str, Column]) -> dict[str, DataFrame]:
+    """Group tables of several case subsets (for example date windows) from one scan.
+
+    Each segment is a condition on the case rows; segments may overlap.  The
+    counts of every segment are aggregated side by side (conditional sums)
+    and rolled up together, so overlapping windows cost one read of their
+    union instead of one read each.  Each result equals ``group_table`` of
+    ``cases.where(condition)``.
+    """
+    config.check_schema(cases.schema)
+    union = None
+    for condition in segments.values():
+        union = condition if union is None else (union | condition)
+    suffixes = {name: f"__{i}" for i, name in enumerate(segments)}
+    aggs = [a for name, cond in segments.items() for a in _count_aggs(config, cond, suffixes[name])]
+    counts = cases.where(union).groupBy(*config.features).agg(*aggs)
+    all_cols = [c + suffixes[name] for name in segments for c in count_columns(config)]
+    rolled = materialize(_rollup(counts, config, all_cols))
+    return {
+        name: rolled.select(
+            *config.features, "depth", "path",
+            *[F.col(c + suffixes[name]).alias(c) for c in count_columns(config)],
+        ).where((F.col("depth") == 0) | (F.col("n") > 0))
+        for name in segments
+    }
 
 
 def prefix_rollup(cases: DataFrame, config: ProfileConfig) -> DataFrame:
@@ -183,12 +224,17 @@ def relabel(numbered: DataFrame, config: ProfileConfig) -> DataFrame:
     return numbered.select("node_id", "parent_id", "depth", "path", *label_columns(config)).select(*NODE_COLUMNS)
 
 
-def build_tree(cases: DataFrame, config: ProfileConfig) -> DataFrame:
-    """The materialised node table of one run (one scan of the cases).
+def build_nodes(groups: DataFrame, config: ProfileConfig) -> DataFrame:
+    """The materialised node table from a group table (see ``group_table``).
 
     The labelled groups are materialised before numbering: the range
     partitioning behind the ids samples its input in a job of its own, which
     must read stored groups rather than aggregate the cases a second time.
     """
-    groups = materialize(labelled_groups(cases, config))
-    return materialize(number_nodes(groups, config))
+    labelled = materialize(label_groups(groups, config))
+    return materialize(number_nodes(labelled, config))
+
+
+def build_tree(cases: DataFrame, config: ProfileConfig) -> DataFrame:
+    """The materialised node table of one run (one scan of the cases)."""
+    return build_nodes(group_table(cases, config), config)

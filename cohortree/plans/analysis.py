@@ -22,7 +22,7 @@ from ..operators import tree as tree_ops
 from ..operators import triage as triage_ops
 from ..session import materialize
 from ..sources import tables
-from .profile_run import generate_profiles, run_tree
+from .profile_run import generate_profiles, run_tree_from_groups
 
 APPLIED_CHANGES = "applied_changes"
 
@@ -147,19 +147,25 @@ def profile_drift(cases: DataFrame, config: ProfileConfig, before: tuple[dt.date
                   after: tuple[dt.date, dt.date], date_col: str = "decided_on") -> DataFrame:
     """Profiles of two windows side by side: added, removed, type changed or the same.
 
-    Profiles are keyed by their feature values in feature order, which is
-    equal exactly when the feature maps are equal.
+    Both windows' group tables come from one scan of their union.  Profiles
+    are keyed by their feature values in feature order, which is equal
+    exactly when the feature maps are equal.
     """
-    def side(window: tuple[dt.date, dt.date], suffix: str) -> DataFrame:
-        profiles = run_tree(case_ops.date_window(cases, date_col, *window), config).profiles
+    def inside(window: tuple[dt.date, dt.date]):
+        return (F.col(date_col) > F.lit(window[0])) & (F.col(date_col) <= F.lit(window[1]))
+
+    groups = tree_ops.segment_group_tables(cases, config, {"before": inside(before), "after": inside(after)})
+
+    def side(name: str) -> DataFrame:
+        profiles = run_tree_from_groups(groups[name], config).profiles
         return profiles.select(
             export_ops.profile_path(config.features, "features").alias("_key"),
-            F.col("features").alias(f"_features_{suffix}"),
-            F.col("type").alias(f"type_{suffix}"),
-            F.col("size").alias(f"size_{suffix}"),
+            F.col("features").alias(f"_features_{name}"),
+            F.col("type").alias(f"type_{name}"),
+            F.col("size").alias(f"size_{name}"),
         )
 
-    joined = side(before, "before").join(side(after, "after"), "_key", "full_outer")
+    joined = side("before").join(side("after"), "_key", "full_outer")
     change = (
         F.when(F.col("type_before").isNull(), F.lit("added"))
         .when(F.col("type_after").isNull(), F.lit("removed"))

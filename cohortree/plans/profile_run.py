@@ -36,7 +36,12 @@ class TreeRun:
 def run_tree(cases: DataFrame, config: ProfileConfig) -> TreeRun:
     """Build, prune, depth-filter and export the profiles of ``cases``."""
     config.check_schema(cases.schema)
-    nodes = tree_ops.build_tree(cases, config)
+    return run_tree_from_groups(tree_ops.group_table(cases, config), config)
+
+
+def run_tree_from_groups(groups: DataFrame, config: ProfileConfig) -> TreeRun:
+    """The same stages from a group table (for instance one of ``segment_group_tables``)."""
+    nodes = tree_ops.build_nodes(groups, config)
     pruned = materialize(prune_ops.prune_tree(nodes, config.min_depth))
     filtered = prune_ops.filter_min_depth(pruned, config.min_depth)
     profiles = export_ops.export_profiles(filtered, config.features)

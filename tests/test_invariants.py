@@ -62,3 +62,23 @@ def test_prefix_rollup_children_add_up(spark, data_root):
     sums = child.groupBy("parent").agg(F.sum("s").alias("total"))
     parents = groups.select(F.col("path").alias("parent"), "size")
     assert sums.join(parents, "parent").where("total != size").count() == 0
+
+
+def test_segment_group_tables_equal_separate_group_tables(spark, data_root):
+    import datetime as dt
+
+    from compare import spark_rows
+
+    from cohortree.operators import tree
+    cases = spark.read.parquet(os.path.join(data_root, "odd", "profile_cases.parquet"))
+
+    def inside(a, b):
+        return (F.col("decided_on") > F.lit(a)) & (F.col("decided_on") <= F.lit(b))
+
+    windows = {"early": inside(dt.date(2019, 1, 1), dt.date(2022, 6, 30)),
+               "late": inside(dt.date(2021, 1, 1), dt.date(2025, 3, 31)),
+               "none": inside(dt.date(1990, 1, 1), dt.date(1990, 12, 31))}
+    together = tree.segment_group_tables(cases, jobs.STANDARD, windows)
+    for name, condition in windows.items():
+        separate = tree.group_table(cases.where(condition), jobs.STANDARD)
+        assert spark_rows(together[name]) == spark_rows(separate.select(*together[name].columns))

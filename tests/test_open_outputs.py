@@ -108,3 +108,11 @@ def test_generate_profiles_stamps_every_row(spark, odd):
     params = json.loads(stamps[0].dcv_parameter_set)
     assert params["minimal_groupsize"] == 20 and params["min_depth_required"] == 3
     assert params["features_ordered"][0] == "nationality"
+
+
+def test_command_line_writes_a_job_result(spark, data_root, tmp_path):
+    from cohortree.__main__ import job_names, main
+    assert {"build_tree", "generate_profiles", "match_profiles_stream"} <= set(job_names())
+    out = str(tmp_path / "version")
+    main(["dataset_version", os.path.join(data_root, "sf0.001"), "--out", out])
+    assert spark.read.parquet(out).first().version == 13

@@ -115,4 +115,5 @@ def test_command_line_writes_a_job_result(spark, data_root, tmp_path):
     assert {"build_tree", "generate_profiles", "match_profiles_stream"} <= set(job_names())
     out = str(tmp_path / "version")
     main(["dataset_version", os.path.join(data_root, "sf0.001"), "--out", out])
-    assert spark.read.parquet(out).first().version == 13
+    history = spark.read.parquet(os.path.join(data_root, "sf0.001", "case_table_history.parquet"))
+    assert spark.read.parquet(out).first().version == history.agg(F.max("version")).first()[0]

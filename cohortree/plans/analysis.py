@@ -203,3 +203,41 @@ def match_trend(matched: DataFrame) -> DataFrame:
     # At most three rows per month, so the month window is small.
     month_total = F.sum("applications").over(Window.partitionBy("month"))
     return counts.withColumn("share", F.col("applications") / month_total)
+
+
+def profile_stability(cases: DataFrame, config: ProfileConfig, refreshes: list[dt.date], years: int = 5,
+                      date_col: str = "decided_on") -> DataFrame:
+    """How each profile fares across successive refreshes, each over its own lookback window.
+
+    All windows come from one scan of their union.  Per profile (keyed by
+    its feature values): ``refreshes`` it appears in, ``label_changes`` (its
+    type differs from its previous appearance), ``first_seen`` and
+    ``last_seen`` refresh dates and ``last_type``.
+    """
+    segments = {
+        day.isoformat(): (F.col(date_col) > F.lit(case_ops.years_before(day, years))) & (F.col(date_col) <= F.lit(day))
+        for day in refreshes
+    }
+    groups = tree_ops.segment_group_tables(cases, config, segments)
+    parts = [
+        run_tree_from_groups(groups[day.isoformat()], config).profiles.select(
+            F.lit(day).alias("as_of"),
+            export_ops.profile_path(config.features, "features").alias("_key"),
+            "features", "type",
+        )
+        for day in refreshes
+    ]
+    seen = parts[0]
+    for p in parts[1:]:
+        seen = seen.unionByName(p)
+    # At most one row per refresh and profile, so each window partition is small.
+    previous = F.lag("type").over(Window.partitionBy("_key").orderBy("as_of"))
+    flagged = seen.withColumn("_changed", (previous.isNotNull() & (previous != F.col("type"))).cast("int"))
+    return flagged.groupBy("_key").agg(
+        F.max_by("features", "as_of").alias("features"),
+        F.count(F.lit(1)).alias("refreshes"),
+        F.sum("_changed").cast("bigint").alias("label_changes"),
+        F.min("as_of").alias("first_seen"),
+        F.max("as_of").alias("last_seen"),
+        F.max_by("type", "as_of").alias("last_type"),
+    ).drop("_key")

@@ -57,6 +57,8 @@ LOOKBACK_AS_OF = dt.date(2025, 1, 1)
 PREPARE_START, PREPARE_END = dt.date(2020, 7, 1), dt.date(2025, 7, 1)
 DRIFT_BEFORE = (dt.date(2019, 1, 1), dt.date(2024, 1, 1))
 DRIFT_AFTER = (dt.date(2020, 1, 1), dt.date(2025, 1, 1))
+# Quarterly refreshes over the year up to the refresh date.
+STABILITY_REFRESHES = [dt.date(2024, 4, 1), dt.date(2024, 7, 1), dt.date(2024, 10, 1), dt.date(2025, 1, 1)]
 
 
 def output_root(spark: SparkSession, data_dir: str) -> str:
@@ -372,6 +374,11 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.profile_drift(_cases(spark, data_dir), STANDARD, DRIFT_BEFORE, DRIFT_AFTER)
 
 
+def profile_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per profile over four quarterly refreshes: how many it survives and how often its label flips."""
+    return analysis.profile_stability(_cases(spark, data_dir), STANDARD, STABILITY_REFRESHES)
+
+
 # --- triage --------------------------------------------------------------------------
 
 def source_matching(spark: SparkSession, data_dir: str) -> DataFrame:

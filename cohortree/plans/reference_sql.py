@@ -374,6 +374,24 @@ SELECT coalesce(a.features, b.features) AS features, b.type AS type_before, a.ty
             WHEN a.type <> b.type THEN 'type_changed' ELSE 'same' END AS change
 FROM b FULL OUTER JOIN a ON a.path = b.path"""
 
+PROFILE_STABILITY = "WITH " + ",\n".join(
+    f"r{i} AS {_window_export(start, end)}" for i, (start, end) in enumerate(
+        [("2019-04-01", "2024-04-01"), ("2019-07-01", "2024-07-01"), ("2019-10-01", "2024-10-01"),
+         ("2020-01-01", "2025-01-01")])
+) + """,
+seen AS (
+  SELECT DATE '2024-04-01' AS as_of, * FROM r0 UNION ALL SELECT DATE '2024-07-01', * FROM r1
+  UNION ALL SELECT DATE '2024-10-01', * FROM r2 UNION ALL SELECT DATE '2025-01-01', * FROM r3
+),
+flagged AS (
+  SELECT *, CASE WHEN lag(type) OVER (PARTITION BY path ORDER BY as_of) IS NOT NULL
+                  AND lag(type) OVER (PARTITION BY path ORDER BY as_of) <> type THEN 1 ELSE 0 END AS changed
+  FROM seen
+)
+SELECT arg_max(features, as_of) AS features, COUNT(*) AS refreshes, CAST(SUM(changed) AS BIGINT) AS label_changes,
+       min(as_of) AS first_seen, max(as_of) AS last_seen, arg_max(type, as_of) AS last_type
+FROM flagged GROUP BY path"""
+
 POST_APPROVAL_HITS_STREAM = f"""WITH hits AS ({POST_APPROVAL_HITS})
 SELECT application_id, {", ".join(f"src_{k}" for k in range(1, 9))} FROM hits WHERE hit"""
 
@@ -435,4 +453,5 @@ BY_QUERY = {
     "profile_drift": PROFILE_DRIFT,
     "profile_lift": PROFILE_LIFT,
     "match_trend": MATCH_TREND,
+    "profile_stability": PROFILE_STABILITY,
 }

@@ -167,7 +167,8 @@ def label_columns(config: ProfileConfig) -> list:
 
     The root is always ``inbetween``, keyed ``all applications``, without
     rates, hit count or source counts.  Types come from the exact rates
-    (sums divided by non-NULL counts), never from the rounded percentages.
+    (sums divided by non-NULL counts), never from the scaled percentages,
+    whose last bit may differ.
     """
     hit_rate = ratio("hit_sum", "hit_n")
     refusal_rate = ratio("refused_sum", "refused_n")

@@ -56,11 +56,11 @@ def with_sequential_id(df: DataFrame, order_by: list, id_col: str, start: int =
     numbering see the same partitions.  Range partitioning samples ``df`` in
     a job of its own, so ``df`` should be stored rather than costly to compute.
     """
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    # Without a fixed count, adaptive execution may merge adjacent ranges of
+    # a small input; merged ranges stay in order, so the numbering holds.
+    ranged = df.repartitionByRange(*order_by) if partitions is None else df.repartitionByRange(partitions, *order_by)
     sorted_rows = (
-        df.repartitionByRange(partitions, *order_by)
+        ranged
         .sortWithinPartitions(*order_by)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))

@@ -82,3 +82,19 @@ def test_segment_group_tables_equal_separate_group_tables(spark, data_root):
     for name, condition in windows.items():
         separate = tree.group_table(cases.where(condition), jobs.STANDARD)
         assert spark_rows(together[name]) == spark_rows(separate.select(*together[name].columns))
+
+
+@pytest.mark.parametrize("advisory", ["64k", "64m"])
+def test_sequential_ids_over_many_or_merged_ranges(spark, advisory):
+    from cohortree.session import materialize, with_sequential_id
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, advisory)
+    try:
+        rows = materialize(spark.range(0, 200000, numPartitions=11).select(
+            (F.col("id") * 7919 % 200000).alias("k"), F.lit("x").alias("v")))
+        out = with_sequential_id(rows, ["k"], "i", start=5)
+        assert out.where(F.col("i") != F.col("k") + 5).count() == 0
+        assert out.count() == 200000
+    finally:
+        spark.conf.set(key, before)

@@ -79,3 +79,13 @@ def test_parameter_set_lists_every_setting_that_shapes_the_result():
         "minimal_groupsize": 20,
         "min_depth_required": 3,
     }
+
+
+def test_lookback_start_keeps_the_calendar_day():
+    import datetime as dt
+
+    from cohortree.operators.cases import as_date, years_before
+    assert years_before(dt.date(2025, 1, 1), 5) == dt.date(2020, 1, 1)
+    assert years_before(dt.date(2024, 2, 29), 5) == dt.date(2019, 2, 28)
+    assert years_before(dt.date(2024, 2, 29), 4) == dt.date(2020, 2, 29)
+    assert as_date("2001-08-01") == dt.date(2001, 8, 1)

@@ -140,3 +140,23 @@ def test_load_cases_from_catalog_or_path(spark, small):
     assert spark_rows(by_name) == spark_rows(by_path)
     # A plain view has no version history.
     assert tables.catalog_history(spark, "cases_view") is None
+
+
+def test_failed_profile_run_leaves_the_earlier_table_current(spark, small, tmp_path):
+    from pyspark.sql.types import StringType
+
+    from cohortree.plans.profile_run import generate_profiles
+    root = str(tmp_path / "profiles")
+    cases = spark.read.parquet(f"{small}/profile_cases.parquet")
+    first = generate_profiles(cases, None, jobs.STANDARD, "cases", output_root=root, dataset_version=1)
+    expected = spark_rows(first.drop("dcv_creation_datetime"))
+
+    def fail(value):
+        raise RuntimeError("stopped on purpose in the middle of the run")
+
+    broken = cases.withColumn("sex", F.udf(fail, StringType())("sex"))
+    with pytest.raises(Exception):
+        generate_profiles(broken, None, jobs.STANDARD, "cases", output_root=root, dataset_version=2)
+    current = tables.read_versioned(spark, root)
+    assert spark_rows(current.drop("dcv_creation_datetime")) == expected
+    assert tables.latest_version(tables.table_history(spark, root)) == 0

@@ -160,3 +160,20 @@ def test_failed_profile_run_leaves_the_earlier_table_current(spark, small, tmp_p
     current = tables.read_versioned(spark, root)
     assert spark_rows(current.drop("dcv_creation_datetime")) == expected
     assert tables.latest_version(tables.table_history(spark, root)) == 0
+
+
+def test_prepared_cases_are_recorded_as_new_versions(spark, small, tmp_path):
+    from cohortree.plans import analysis as plans_analysis
+    apps = spark.read.parquet(f"{small}/applications.parquet")
+    updates = spark.read.parquet(f"{small}/application_updates.parquet")
+    reports = spark.read.parquet(f"{small}/partner_hits.parquet")
+    root = str(tmp_path / "cases")
+    first = plans_analysis.prepare_case_table(apps, updates, reports, jobs.STANDARD_FEATURES,
+                                              jobs.PREPARE_START, jobs.PREPARE_END, root)
+    plans_analysis.prepare_case_table(apps, updates, reports, jobs.STANDARD_FEATURES,
+                                      jobs.PREPARE_START, jobs.PREPARE_END, root)
+    history = tables.table_history(spark, root)
+    assert sorted(r.version for r in history.collect()) == [0, 1]
+    assert tables.dataset_version(history).first().version == 1
+    assert spark_rows(tables.read_versioned(spark, root, 0)) == spark_rows(first)
+    assert first.select("case_id").distinct().count() == first.count()

@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortree.llm import bpe, decontamination, sharding, token_counts, warc
+from cohortree.llm import bpe, decontamination, sharding, simhash, token_counts, warc
 from cohortree.session import shared_dir
 from cohortree.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
 SHARDS = 24
+SHINGLE_WORDS, MAX_BITS = 3, 3
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,13 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document and the group of near copies it belongs to."""
+    found = simhash.near_duplicates(_texts(spark, data_dir), SHINGLE_WORDS, MAX_BITS)
+    return found.select(
+        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each document, and whether they exceed the context length."""
     counts = token_counts.count_tokens(_texts(spark, data_dir), _tokenizer("word_bpe_49k.json"))

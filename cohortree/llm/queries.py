@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortree.llm import bpe, decontamination, sharding, simhash, token_counts, warc
+from cohortree.llm import bpe, decontamination, sharding, simhash, token_counts, toxicity, vector_links, warc
 from cohortree.session import shared_dir
 from cohortree.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
 SHARDS = 24
+TOXIC_FROM = 0.7
+MIN_COSINE = 0.93
 SHINGLE_WORDS, MAX_BITS = 3, 3
 
 
@@ -70,3 +72,24 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     page = lambda c: F.regexp_extract(c, r"page:(-?[0-9]+)>$", 1).cast("long")
     return warc.read_archives(spark, path).where("problem IS NULL").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def training_part(doc_id: str, parts: int) -> Column:
+    """True for rows that models learn from: all parts of a split by the id's checksum but the second."""
+    return F.pmod(F.crc32(F.encode(F.col(doc_id).cast("string"), "UTF-8")), F.lit(parts)) != 1
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document, from models trained on two thirds of the labels."""
+    docs = _texts(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where(training_part("doc_id", 3)).select(F.col("doc_id").alias("id"), "toxic")
+    scores = toxicity.train(docs, labels).score(docs).withColumnRenamed("id", "doc_id")
+    return scores.select(
+        "doc_id", (~training_part("doc_id", 3)).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of each embedding among those with the same label; the smallest id of a group is kept."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    return vector_links.near_duplicate_vectors(vectors, MIN_COSINE).select(
+        F.col("id").alias("vec_id"), F.col("links").alias("n_links"), F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))

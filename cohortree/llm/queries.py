@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortree.llm import bpe, decontamination, sharding, simhash, token_counts, toxicity, vector_links, warc
+from cohortree.llm import bpe, decontamination, personal_data, sharding, simhash, token_counts, toxicity, vector_links, warc
 from cohortree.session import shared_dir
 from cohortree.sources.tables import read_table
 
@@ -93,3 +93,13 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
     return vector_links.near_duplicate_vectors(vectors, MIN_COSINE).select(
         F.col("id").alias("vec_id"), F.col("links").alias("n_links"), F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard personal data in each document by kind, and the places of all spans found."""
+    listing = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", F.array(*map(F.lit, personal_data.KINDS))[s["kind"]], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda i: F.size(F.filter("standard", lambda s: s["kind"] == i)).cast("long")
+    return personal_data.find_spans(_texts(spark, data_dir)).select(
+        F.col("id").alias("doc_id"), *[count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)],
+        F.sha2(F.encode(listing(F.col("standard")), "UTF-8"), 256).alias("base_sha256"), listing(F.col("spans")).alias("spans"))

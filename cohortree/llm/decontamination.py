@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from cohortree.llm.batches import by_size
 from cohortree.llm.storage import stored
+from cohortree.llm.words import BASE, mixed, word_hashes
 
 RUN_WORDS = 5
 FILTER_SLOTS = 1 << 22
-BASE, STEP = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 SCAN_SCHEMA = "id long, n_words long, prints array<struct<length: int, position: long, print: long, words: array<string>>>"
 
 #: For each byte 0 if it separates words, else the lower-case byte plus one.
@@ -33,29 +33,6 @@ for _byte in range(ord("A"), ord("Z") + 1):
     WORD_BYTES[_byte] = _byte + 33
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(STEP)
-    return x ^ (x >> np.uint64(29))
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-def words_of(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and 64-bit hash of each word in ``data``."""
-    values = WORD_BYTES[np.frombuffer(data, np.uint8)]
-    inside = np.concatenate([[False], values > 0, [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    # A word's hash is a polynomial of its bytes: a difference of prefix sums, moved to exponent 0.
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * _powers(BASE, len(data)), dtype=np.uint64)])
-    back = _powers(pow(BASE, -1, 1 << 64), len(data))
-    return starts, ends, _mixed((sums[ends] - sums[starts]) * back[starts]) if len(starts) else np.zeros(0, np.uint64)
-
-
 def fingerprints(hashes: np.ndarray, text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and values of the kept run hashes; ``text`` numbers the text of each word."""
     run = min(length, RUN_WORDS)
@@ -65,7 +42,7 @@ def fingerprints(hashes: np.ndarray, text: np.ndarray, length: int) -> tuple[np.
     values = np.zeros(len(hashes) - run + 1, np.uint64)
     for j in range(run):
         values = values * np.uint64(BASE) + hashes[j:j + len(values)]
-    values = _mixed(values)
+    values = mixed(values)
     least, where = values[:n].copy(), np.zeros(n, np.int64)
     for j in range(1, length - run + 1):
         later = values[j:j + n]
@@ -84,7 +61,7 @@ def _scan(lengths: list[int] | None, wanted: np.ndarray | None, whole: int):
             texts = [x or b"" for x in batch.column(1).cast(pa.binary()).to_pylist()]
             data = b" ".join(texts) + b" "
             begins = np.cumsum([0, *[len(x) + 1 for x in texts]])
-            starts, ends, hashes = words_of(data)
+            starts, ends, hashes = word_hashes(data, WORD_BYTES)
             first = np.searchsorted(starts, begins)  # of each text, the number of its first word
             counts = np.diff(first)
             text = np.repeat(np.arange(len(texts)), counts)

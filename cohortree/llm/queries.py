@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortree.llm import bpe, decontamination, personal_data, sharding, simhash, token_counts, toxicity, vector_links, warc
+from cohortree.llm import bpe, decontamination, language_model, personal_data, sharding, simhash, token_counts, toxicity, vector_links, warc
 from cohortree.session import shared_dir
 from cohortree.sources.tables import read_table
 
@@ -103,3 +103,10 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return personal_data.find_spans(_texts(spark, data_dir)).select(
         F.col("id").alias("doc_id"), *[count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)],
         F.sha2(F.encode(listing(F.col("standard")), "UTF-8"), 256).alias("base_sha256"), listing(F.col("spans")).alias("spans"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of each document under word counts and under the language model, learned from four fifths of them."""
+    docs = _texts(spark, data_dir)
+    return language_model.score_texts(docs, docs.where(training_part("id", 5))).select(
+        F.col("id").alias("doc_id"), (~training_part("id", 5)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -23,11 +23,11 @@ def test_scores(spark, monkeypatch, common_words):
     rng = np.random.default_rng(9)
     # Invented texts in two vocabularies that never mix, so earlier words tell much about the next one.
     words = [[f"{side}{i}" for i in range(30)] for side in ("Ab", "é")]
-    rows = [(i, " ".join(rng.choice(words[i % 2], 80)), "x") for i in range(2400)]
-    rows += [(5000, None, "x"), (5001, "", "x"), (5002, "\n new\x1cword  AB1\t", "x"), (5003, "ab1 " * 30_000, "x")]
+    rows = [(i, " ".join(rng.choice(words[i % 2], 80)), "x") for i in range(6000)]
+    rows += [(9000, None, "x"), (9001, "", "x"), (9002, "\n new\x1cword  AB1\t", "x"), (9003, "ab1 " * 30_000, "x")]
     docs = spark.createDataFrame(rows, "id long, text string, score string").repartition(3)
-    got = {r["id"]: r for r in language_model.score_texts(docs, docs.where("id < 2300")).collect()}
-    counts = Counter(t for i, text, _ in rows if i < 2300 for t in _tokens(text))
+    got = {r["id"]: r for r in language_model.score_texts(docs, docs.where("id < 5900")).collect()}
+    counts = Counter(t for i, text, _ in rows if i < 5900 for t in _tokens(text))
     total = sum(counts.values())
     assert len(got) == len(rows)
     for i, text, _ in rows:
@@ -36,7 +36,7 @@ def test_scores(spark, monkeypatch, common_words):
         r = got[i]
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(t in counts for t in own), total)
         assert r["base_score"] == pytest.approx(base, rel=1e-9) and r["score"] < 0
-    held_out = [r for i, r in got.items() if 2300 <= i < 2400]
+    held_out = [r for i, r in got.items() if 5900 <= i < 6000]
     assert sum(r["score"] - r["base_score"] for r in held_out) / sum(r["n_tokens"] for r in held_out) > 0.15
 
 

@@ -2,8 +2,10 @@
 
 Texts are split into words, each distinct word is encoded once, and the ids are
 joined back to the places where the word stands.  The most frequent words, up
-to a fixed number, travel to every task as a lookup table.  All other words are
-joined by shuffle, where few keys can be hot: only words of great length.
+to a fixed number, travel to every task as a lookup table, so no word that is
+shuffled can be hot.  The other words are brought together by value, encoded and
+sent back to their documents, which meanwhile are lists of word numbers
+instead of texts.
 """
 
 from __future__ import annotations
@@ -14,15 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortree.llm.batches import by_size
 from cohortree.llm.storage import stored
 from cohortree.llm.vocabulary import byte_pieces, encoded, special_strings, tokenizer_text
 
-#: Words in the lookup table at most, and the longest word it takes: about 100 MB in a worker.
-MAX_COMMON_WORDS, MAX_COMMON_BYTES = 500_000, 64
+#: Words in the lookup table at most, and the longest word it takes: about 150 MB in a worker.
+MAX_COMMON_WORDS, MAX_COMMON_BYTES = 1_000_000, 64
 SPACE = "\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word takes the one blank before it; longer white space leaves its last character to the next match.
 WORD = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
@@ -36,37 +38,61 @@ def split_words(text: str, specials: list[str]) -> list[str]:
     return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else WORD.findall(part))]
 
 
-def _word_counts(specials: list[str]):
+def _repeated_words(specials: list[str]):
+    """Count words in a task.  Those it meets only once are left out: no frequent word is alone everywhere."""
+    def rows(seen: Counter[str]) -> pa.RecordBatch:
+        kept = {w: n for w, n in seen.items() if n > 1 and len(w) <= MAX_COMMON_BYTES}
+        return pa.RecordBatch.from_arrays([pa.array(kept.keys(), pa.string()), pa.array(kept.values(), pa.int64())], names=["word", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[str] = Counter()
         for batch in by_size(batches, 0):
             for text in batch.column(0).to_pylist():
                 seen.update(split_words(text or "", specials))
             if len(seen) > 1_000_000:
-                yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
+                yield rows(seen)
                 seen.clear()
-        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names=["word", "n"])
+        yield rows(seen)
     return count
 
 
-def _encode_words(text: str):
+def _encode_words(text: str, column: int):
+    """Replace the words of a column by their ids.  Equal words that follow each other are encoded once."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, 0, 500_000):
-            ids = [np.array(x, "<u4").tobytes() for x in encoded(text, batch.column(0).to_pylist())]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], names=["word", "n", "ids"])
+        for batch in by_size(batches, column, 500_000):
+            words = batch.column(column).dictionary_encode()
+            ids = pa.array([np.array(x, "<u4").tobytes() for x in encoded(text, words.dictionary.to_pylist())], pa.binary())
+            yield batch.append_column("ids", ids.take(words.indices))
     return encode
 
 
-def _least_common_count(words: DataFrame) -> int:
-    """The smallest power of two such that at most ``MAX_COMMON_WORDS`` words occur that often."""
-    sizes = words.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().collect()  # 63 rows at most
-    total, least = 0, 62
-    for power, count in sorted(sizes, reverse=True):
+def _frequency_step() -> Column:
+    """Steps of the word count ``n``, eight for each doubling."""
+    return F.floor(F.log2("n") * 8).cast("int")
+
+
+def _common_words(docs: DataFrame, text: str, specials: list[str]) -> pa.Table:
+    """``word, n, ids`` of the most frequent words, at most ``MAX_COMMON_WORDS``, most frequent first."""
+    words = docs.select("text").mapInArrow(_repeated_words(specials), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = stored(words.where(F.octet_length("word") <= MAX_COMMON_BYTES), "frequent_words")
+    total, least = 0, 8 * 64
+    for step, count in sorted(words.groupBy(_frequency_step()).count().collect(), reverse=True):  # 8 * 63 rows at most
         total += count
         if total > MAX_COMMON_WORDS:
             break
-        least = power
-    return 1 << least
+        least = step
+    chosen = words.where(_frequency_step() >= least).mapInArrow(_encode_words(text, 0), "word string, n long, ids binary")
+    return chosen.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+
+
+def _packed(numbers: list[int]) -> bytes:
+    """Word numbers, compressed: first all lowest bytes, then all second bytes and so on."""
+    return pa.compress(np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, count: int) -> list[int]:
+    planes = np.frombuffer(pa.decompress(data, 4 * count, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel().tolist()
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -76,40 +102,49 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     begin or end tokens.  A null text counts as empty and has no ids.  The
     tokenizer must be a byte-level one.  ``id`` must identify rows.
     """
-    spark, text = docs.sparkSession, tokenizer_text(tokenizer_path)
+    context, text = docs.sparkSession.sparkContext, tokenizer_text(tokenizer_path)
     specials = special_strings(text)
     id_type = dict(docs.dtypes)["id"]
-    words = docs.select("text").mapInArrow(_word_counts(specials), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = stored(words.mapInArrow(_encode_words(text), "word string, n long, ids binary"), "distinct_words")
-    is_common = (F.col("n") >= _least_common_count(words)) & (F.octet_length("word") <= MAX_COMMON_BYTES)
-    table = words.where(is_common).select("word", "ids").toArrow()
-    common = spark.sparkContext.broadcast(dict(zip(table["word"].to_pylist(), table["ids"].to_pylist(), strict=True)))
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = common.value
+    table = _common_words(docs, text, specials)
+    unknown = table.num_rows
+    numbers = context.broadcast({word: i for i, word in enumerate(table["word"].to_pylist())})
+    common_ids = context.broadcast([*table["ids"].to_pylist(), b""])
+
+    def rare_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = numbers.value
         for batch in by_size(batches, 1):
-            rows = [(key, place, word) for key, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
-                    for place, word in enumerate(split_words(value or "", specials)) if word not in ids_of]
-            keys, at, rare = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(keys, batch.column(0).type), pa.array(at, pa.int32()), pa.array(rare, pa.string())], names=["id", "place", "word"])
+            rows = [(row, place, word) for row, value in enumerate(batch.column(1).to_pylist())
+                    for place, word in enumerate(split_words(value or "", specials)) if word not in known]
+            row, place, word = zip(*rows, strict=True) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row, pa.int64())), pa.array(place, pa.int32()), pa.array(word, pa.string())], names=["id", "place", "word"])
 
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = common.value
+    def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = numbers.value
         for batch in by_size(batches, 1):
+            found = [[known.get(w, unknown) for w in split_words(value or "", specials)] for value in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, found), pa.int64()), pa.array(map(_packed, found), pa.binary())], names=["id", "n_words", "words"])
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of = common_ids.value
+        for batch in by_size(batches, 2, 500_000):
             out = []
-            for value, rare in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                parts = [ids_of.get(w) for w in split_words(value or "", specials)]
+            for count, words, rare in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)), strict=True):
+                parts = [ids_of[i] for i in _unpacked(words, count)]
                 for one in rare or ():
                     parts[one["place"]] = one["ids"]
                 out.append(b"".join(parts))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(x) // 4 for x in out], pa.int64()), pa.array(out, pa.binary())], names=["id", "n_tokens", "ids"])
 
+    # Words too long for the lookup table may be hot, so they are spread by document.
+    spread = F.when(F.octet_length("word") > MAX_COMMON_BYTES, F.xxhash64("id")).otherwise(F.xxhash64("word"))
     rare = (
-        docs.select("id", "text").mapInArrow(places, f"id {id_type}, place int, word string")
-        .join(words.where(~is_common).select("word", "ids"), "word")
+        docs.select("id", "text").mapInArrow(rare_places, f"id {id_type}, place int, word string")
+        .repartition(spread).sortWithinPartitions("word")
+        .mapInArrow(_encode_words(text, 2), f"id {id_type}, place int, word string, ids binary")
         .groupBy("id").agg(F.collect_list(F.struct("place", "ids")).alias("rare"))
     )
-    return docs.select("id", "text").join(rare, "id", "left").mapInArrow(assemble, f"id {id_type}, n_tokens long, ids binary")
+    numbered = docs.select("id", "text").mapInArrow(number_words, f"id {id_type}, n_words long, words binary")
+    return numbered.join(rare, "id", "left").mapInArrow(assemble, f"id {id_type}, n_tokens long, ids binary")
 
 
 def decode(encoded_docs: DataFrame, tokenizer_path: str) -> DataFrame:

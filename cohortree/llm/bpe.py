@@ -13,9 +13,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from cohortree.llm.batches import by_size
 from cohortree.llm.storage import stored
 from cohortree.llm.vocabulary import byte_pieces, encoded, special_strings, tokenizer_text
 
-#: Words in the lookup table at most, and the longest word it takes: about 150 MB in a worker.
+#: Words in the lookup table at most, and the longest word it takes: about 60 MB in a worker.
 MAX_COMMON_WORDS, MAX_COMMON_BYTES = 1_000_000, 64
 SPACE = "\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A word takes the one blank before it; longer white space leaves its last character to the next match.
@@ -85,9 +87,9 @@ def _common_words(docs: DataFrame, text: str, specials: list[str]) -> pa.Table:
     return chosen.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
 
 
-def _packed(numbers: list[int]) -> bytes:
+def _packed(numbers: np.ndarray) -> bytes:
     """Word numbers, compressed: first all lowest bytes, then all second bytes and so on."""
-    return pa.compress(np.array(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, count: int) -> list[int]:
@@ -107,22 +109,30 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     id_type = dict(docs.dtypes)["id"]
     table = _common_words(docs, text, specials)
     unknown = table.num_rows
-    numbers = context.broadcast({word: i for i, word in enumerate(table["word"].to_pylist())})
+    known = context.broadcast(table["word"].combine_chunks())
     common_ids = context.broadcast([*table["ids"].to_pylist(), b""])
 
+    def looked_up(texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
+        """Words per text, then all their words in one array, and the number of each (null if not in the table)."""
+        words = [split_words(value or "", specials) for value in texts.to_pylist()]
+        flat = pa.array(chain.from_iterable(words), pa.string())
+        return np.fromiter(map(len, words), np.int64, len(words)), flat, pc.index_in(flat, known.value)
+
     def rare_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = numbers.value
         for batch in by_size(batches, 1):
-            rows = [(row, place, word) for row, value in enumerate(batch.column(1).to_pylist())
-                    for place, word in enumerate(split_words(value or "", specials)) if word not in known]
-            row, place, word = zip(*rows, strict=True) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row, pa.int64())), pa.array(place, pa.int32()), pa.array(word, pa.string())], names=["id", "place", "word"])
+            counts, words, numbers = looked_up(batch.column(1))
+            at = np.flatnonzero(numbers.is_null().to_numpy(zero_copy_only=False))
+            ends = np.cumsum(counts)
+            row = np.searchsorted(ends, at, side="right")
+            place = at - (ends - counts)[row]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(place, pa.int32()), words.take(pa.array(at))], names=["id", "place", "word"])
 
     def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = numbers.value
         for batch in by_size(batches, 1):
-            found = [[known.get(w, unknown) for w in split_words(value or "", specials)] for value in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, found), pa.int64()), pa.array(map(_packed, found), pa.binary())], names=["id", "n_words", "words"])
+            counts, _, numbers = looked_up(batch.column(1))
+            numbers = numbers.fill_null(unknown).to_numpy().astype("<u4")
+            packed = pa.array(map(_packed, np.split(numbers, np.cumsum(counts)[:-1])), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts), packed], names=["id", "n_words", "words"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = common_ids.value

@@ -7,9 +7,10 @@ a word occurs, not how often, so one text cannot make a word look common; words
 of fewer than ``MIN_TEXTS`` texts count as one rare word.
 
 A text's score compares its log-likelihoods under both models, per word.  Words
-that differ between the models by less than ``MIN_EVIDENCE`` only reflect
-language and topic and are left out.  A logistic curve turns the difference into a
-probability.
+that hardly differ between the models only reflect language and topic and are left
+out.  A logistic curve turns the difference into a probability.  The training texts
+themselves decide where "hardly" ends and what the curve is: each of them is scored by
+models that have not seen it, and the cut-off with the best predictions wins.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortree.llm.batches import by_size
@@ -29,8 +30,10 @@ from cohortree.llm.storage import stored
 
 DISCOUNT = 0.75
 MIN_TEXTS = 4
-#: Natural log of the likelihood ratio from which a word counts as evidence.
-MIN_EVIDENCE = 3.0
+#: Cut-offs to choose from: natural log of the likelihood ratio above which a word counts as evidence.
+CUTOFFS = (1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 5.0)
+#: Parts of the training texts; each is scored by models of the others.
+FOLDS = 10
 #: Labelled texts that the models learn from, about; a larger set is thinned by a hash of the id.
 MAX_TRAINING_TEXTS = 200_000
 #: The strongest words that a model keeps at most.
@@ -44,19 +47,19 @@ def _words(text: bytes | None) -> list[bytes]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences per class, and texts, of each word; an empty word carries the texts' total length."""
+    """Occurrences per class, and texts, of each word in each fold."""
     counts, texts = (Counter(), Counter()), Counter()
 
     def flush() -> pa.RecordBatch:
         keys = list(texts)
-        columns = [pa.array(keys, pa.binary()), *(pa.array([c[k] for k in keys], pa.int64()) for c in (*counts, texts))]
+        columns = [pa.array([k[0] for k in keys], pa.binary()), pa.array([k[1] for k in keys], pa.int32()), *(pa.array([c[k] for k in keys], pa.int64()) for c in (*counts, texts))]
         for c in (*counts, texts):
             c.clear()
-        return pa.RecordBatch.from_arrays(columns, names=["word", "ordinary", "toxic", "texts"])
+        return pa.RecordBatch.from_arrays(columns, names=["word", "fold", "ordinary", "toxic", "texts"])
 
     for batch in by_size(batches, 0):
-        for text, toxic in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            own = Counter(_words(text))
+        for text, toxic, fold in zip(batch.column(0).cast(pa.binary()).to_pylist(), *(batch.column(i).to_pylist() for i in (1, 2)), strict=True):
+            own = Counter((w, fold) for w in _words(text))
             counts[toxic].update(own)
             texts.update(own.keys())
         if len(texts) > 500_000:
@@ -112,6 +115,26 @@ def fit_curve(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(weights[0]), float(weights[1])
 
 
+def _evidence(words: DataFrame) -> DataFrame:
+    """``word, evidence``: log of the toxic to the ordinary likelihood, without each fold in turn and, last, from all texts."""
+    frequent = F.col("texts") >= MIN_TEXTS
+    names = [(f"ordinary_{i}", f"toxic_{i}") for i in range(FOLDS + 1)]
+    total = words.agg(F.sum("texts").alias("texts"), *[x for pair in names for c in pair for x in (
+        F.sum(c).alias(c),
+        (F.count_if(frequent & (F.col(c) > 0)) + F.max(F.when(~frequent & (F.col(c) > 0), 1).otherwise(0))).alias(f"kinds_{c}"))]).first()
+
+    def smoothed(c: str) -> Column:
+        backoff = DISCOUNT * total[f"kinds_{c}"] * F.col("texts") / total["texts"]
+        return (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + backoff) / total[c]
+
+    return words.where(frequent).select("word", F.array(*[
+        F.log(smoothed(toxic) / smoothed(ordinary)) if total[ordinary] and total[toxic] else F.lit(0.0) for ordinary, toxic in names]).alias("evidence"))
+
+
+def _log_loss(x: np.ndarray, toxic: np.ndarray, curve: tuple[float, float]) -> float:
+    return float(np.logaddexp(0, np.where(toxic == 1, -1, 1) * (curve[0] * x + curve[1])).mean())
+
+
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the rows of ``docs`` (``id``, ``text``) that ``labels`` (``id``, ``toxic`` 0 or 1) marks.
 
@@ -122,31 +145,32 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     share = MAX_TRAINING_TEXTS / max(labels.count(), MAX_TRAINING_TEXTS)
     chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < round(share * 1_000_000))
     marked = docs.select("id", "text").join(F.broadcast(chosen), "id")
-    once = marked.groupBy(F.xxhash64("text").alias("text"), "toxic").agg(F.min("id").alias("id")).select("id", "toxic")
-    marked = docs.select("id", "text").join(F.broadcast(stored(once, "training_ids")), "id").select("text", "toxic")
-
-    schema = "word binary, ordinary long, toxic long, texts long"
-    sums = [F.sum(c).alias(c) for c in ("ordinary", "toxic", "texts")]
-    words = stored(marked.mapInArrow(_count_words, schema).groupBy("word").agg(*sums), "word_counts")
-    frequent = F.col("texts") >= MIN_TEXTS
-    total = words.agg(
-        F.sum("ordinary"), F.sum("toxic"), F.sum("texts"),
-        *[F.count_if(frequent & (F.col(c) > 0)) + F.max(F.when(~frequent & (F.col(c) > 0), 1).otherwise(0)) for c in ("ordinary", "toxic")],
-    ).first()
-    evidence: dict[bytes, float] = {}
-    if total[0] and total[1]:
-        shared = F.col("texts") / total[2]
-        smoothed = [(F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + DISCOUNT * kinds * shared) / n
-                    for c, n, kinds in (("ordinary", total[0], total[3]), ("toxic", total[1], total[4]))]
-        strong = words.where(frequent).select("word", F.log(smoothed[1] / smoothed[0]).alias("evidence")).where(F.col("evidence") > MIN_EVIDENCE)
-        table = strong.orderBy(F.desc("evidence"), "word").limit(MAX_EVIDENCE_WORDS).toArrow()
-        evidence = dict(zip(table["word"].to_pylist(), table["evidence"].to_pylist(), strict=True))
-    model = ToxicityModel(evidence, 0.0, 0.0)
+    once = marked.groupBy(F.xxhash64("text").alias("text"), "toxic").agg(F.min("id").alias("id")).select(
+        "id", "toxic", F.pmod("text", F.lit(FOLDS)).cast("int").alias("fold"))
+    marked = docs.select("id", "text").join(F.broadcast(stored(once, "training_ids")), "id").select("text", "toxic", "fold")
+
+    without = [F.sum(F.when(F.col("fold") != i, F.col(c)).otherwise(0)).alias(f"{c}_{i}") for i in range(FOLDS + 1) for c in ("ordinary", "toxic")]
+    counts = marked.mapInArrow(_count_words, "word binary, fold int, ordinary long, toxic long, texts long")
+    words = stored(counts.groupBy("word").agg(F.sum("texts").alias("texts"), *without), "word_counts")
+    strongest = F.array_max("evidence")
+    table = _evidence(words).where(strongest > CUTOFFS[0]).orderBy(F.desc(strongest), "word").limit(MAX_EVIDENCE_WORDS).toArrow()
+    values = np.array(table["evidence"].to_pylist()).reshape(-1, FOLDS + 1)
+    known = docs.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(table["word"].to_pylist())}, values))
 
     def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Evidence per word under each cut-off, from models that have not seen the text."""
+        place, values = known.value
         for batch in by_size(batches, 0):
-            own = [model.ratio(t) for t in batch.column(0).cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(own, pa.float64()), batch.column(1)], names=["ratio", "toxic"])
-
-    sample = marked.mapInArrow(ratios, "ratio double, toxic int").toArrow()  # two numbers per training text
-    return ToxicityModel(evidence, *fit_curve(scaled(sample["ratio"].to_numpy()), sample["toxic"].to_numpy()))
+            out = []
+            for text, fold in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                words = _words(text)
+                own = values[[place[w] for w in words if w in place], fold]
+                out.append([float(own[own > c].sum()) / max(len(words), 1) for c in CUTOFFS])
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.list_(pa.float64())), batch.column(1)], names=["ratios", "toxic"])
+
+    sample = marked.mapInArrow(ratios, "ratios array<double>, toxic int").toArrow()  # a few numbers per training text
+    toxic, x = sample["toxic"].to_numpy(), scaled(np.array(sample["ratios"].to_pylist()).reshape(-1, len(CUTOFFS)))
+    curves = [fit_curve(column, toxic) for column in x.T]
+    best = min(range(len(CUTOFFS)), key=lambda i: _log_loss(x[:, i], toxic, curves[i])) if len(toxic) else 0
+    evidence = {w: v for w, v in zip(table["word"].to_pylist(), values[:, FOLDS].tolist(), strict=True) if v > CUTOFFS[best]}
+    return ToxicityModel(evidence, *curves[best])

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import replace
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cases import distinct_by_key, lookback_window
+from ..operators.export import profile_path
 from ..operators.matching import match_profiles
+from ..functions.render import rendered_path
+from ..functions.stats import INBETWEEN
 from ..session import materialize
 from ..sources.tables import read_table
 from .jobs import CASE_TABLE, STANDARD
@@ -20,20 +24,22 @@ TRAITS = ("nationality", "sex", "age_band")
 PROXIES = ("purpose", "post_code", "first_application", "previous_issued", "residence_country", "occupation", "travel_doc_type")
 # Profiles come from the five years up to the first date and are tested on the year after it.
 PROFILES_AS_OF, TESTED_UNTIL = dt.date(2024, 1, 1), dt.date(2025, 1, 1)
+# Yearly refreshes of the scrutiny simulation.
+REFRESHES = tuple(dt.date(year, 1, 1) for year in range(2021, 2026))
 
 
 def _count(condition: Column) -> Column:
     return F.count(F.when(condition, 1))
 
 
-def _labelled(cases: DataFrame, tested: DataFrame, features: tuple[str, ...], label: str) -> DataFrame:
-    """``tested`` with the ``label`` it gets from profiles made of ``features`` over earlier cases."""
-    profiles = run_tree(lookback_window(cases, PROFILES_AS_OF, 5), replace(STANDARD, features=features)).profiles
+def _labelled(cases: DataFrame, tested: DataFrame, features: tuple[str, ...], label: str, as_of: dt.date = PROFILES_AS_OF) -> DataFrame:
+    """``tested`` with the ``label`` it gets from profiles made of ``features`` over the five years of ``cases`` up to ``as_of``."""
+    profiles = run_tree(lookback_window(cases, as_of, 5), replace(STANDARD, features=features)).profiles
     return match_profiles(tested, materialize(profiles), features, "case_id").withColumnRenamed("profile_type", label).drop("profile_id")
 
 
-def _tested(cases: DataFrame) -> DataFrame:
-    return cases.where((F.col("decided_on") > F.lit(PROFILES_AS_OF)) & (F.col("decided_on") <= F.lit(TESTED_UNTIL)))
+def _tested(cases: DataFrame, after: dt.date = PROFILES_AS_OF, until: dt.date = TESTED_UNTIL) -> DataFrame:
+    return cases.where((F.col("decided_on") > F.lit(after)) & (F.col("decided_on") <= F.lit(until)))
 
 
 def label_errors_by_trait(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +91,70 @@ def trait_proxies(spark: SparkSession, data_dir: str) -> DataFrame:
         out = out.join(pairs, ["trait", "proxy"], "left").fillna(0, [name])
     return out.select("trait", "proxy", "same_proxy", "same_both", F.try_divide("same_both", "same_proxy").alias("match_share"),
                       F.try_divide("same_trait", "pairs").alias("base_share"))
+
+
+def trait_swap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cases would get another label if only one personal trait of the applicant were different.
+
+    Gives every pair of values of a trait with the cases' labels before and after the
+    swap.  Swapped cases are never formed: a profile that looks at the trait applies after
+    the swap to all groups of cases that share its other features.
+    """
+    names = STANDARD.features
+    cases = read_table(spark, data_dir, CASE_TABLE)
+    profiles = materialize(run_tree(cases, STANDARD).profiles)
+    own = match_profiles(cases.select("case_id", *names), profiles, names, "case_id")
+    groups = own.groupBy(rendered_path(names, cases.schema).alias("path"), "profile_id", F.col("profile_type").alias("label_from")).agg(F.count("*").alias("n"))
+    depths = profiles.select("profile_id", F.size("features").alias("depth"))
+    groups = materialize(groups.join(depths, "profile_id", "left").drop("profile_id"))
+    keyed = profiles.select(profile_path(names, "features").alias("path"), F.col("type").alias("label_to"))
+
+    moved, settled, values = [], [], []
+    for trait in TRAITS:
+        at = names.index(trait)
+        value = F.get("path", F.lit(at))
+        without = lambda length: F.concat(F.slice("path", 1, at), F.slice("path", at + 2, length - at - 1))
+        cut = groups.select(value.alias("value_from"), "label_from", "path", "n", F.explode(F.sequence(F.lit(at + 1), F.lit(len(names)))).alias("length"))
+        cut = cut.groupBy("value_from", "label_from", "length", without(F.col("length")).alias("others")).agg(F.sum("n").alias("n"))
+        asking = keyed.where(F.size("path") > at).select(
+            value.alias("value_to"), "label_to", F.size("path").alias("length"), without(F.size("path")).alias("others"))
+        moved.append(cut.join(asking, ["length", "others"]).groupBy("value_from", "value_to", "label_from", "label_to").agg(
+            F.sum("n").alias("n")).withColumn("trait", F.lit(trait)))
+        # Profiles that end before the trait keep their cases; all others start from no profile.
+        kept = F.when(F.col("depth") <= at, F.col("label_from")).otherwise(INBETWEEN)
+        settled.append(groups.groupBy(F.lit(trait).alias("trait"), value.alias("value_from"), "label_from", kept.alias("label_to")).agg(F.sum("n").alias("n")))
+        values.append(groups.select(F.lit(trait).alias("trait"), value.alias("value_to")).distinct())
+
+    key = ["trait", "value_from", "value_to", "label_from", "label_to"]
+    moved, settled, values = (reduce(DataFrame.unionByName, parts) for parts in (moved, settled, values))
+    moved = moved.select(*key[:4], F.inline(F.array(
+        F.struct("label_to", "n"), F.struct(F.lit(INBETWEEN).alias("label_to"), (-F.col("n")).alias("n")))))
+    # The result has a row for every pair of a trait's values, so they are paired here.
+    every = settled.join(values, "trait").select(*key, "n")
+    return every.union(moved.select(*key, "n")).where(~F.col("value_from").eqNullSafe(F.col("value_to"))).groupBy(*key).agg(
+        F.sum("n").alias("cases")).where("cases > 0")
+
+
+def scrutiny_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closer examination of risk-labelled applicants feeds back into later labels, by nationality.
+
+    Simulates yearly refreshes.  All hits of risk-labelled cases come to light, but of the
+    other cases only those with an even id; later refreshes learn from what came to light.
+    The ``_full`` columns count the labels had every hit been seen.
+    """
+    cases = read_table(spark, data_dir, CASE_TABLE)
+    seen, years = cases.where(F.col("decided_on") <= F.lit(REFRESHES[0])), []
+    for date in REFRESHES:
+        tested = _tested(cases, date, date.replace(year=date.year + 1))
+        tested = _labelled(cases, tested, STANDARD.features, "label_full", date)
+        if years:
+            tested = _labelled(seen, tested, STANDARD.features, "label", date)
+        else:
+            tested = tested.withColumn("label", F.col("label_full"))
+        missed = F.col("hit") & (F.col("label") != "risk") & (F.col("case_id") % 2 != 0)
+        tested = materialize(tested.withColumn("seen_hit", F.when(missed, False).otherwise(F.col("hit"))))
+        years.append(tested.groupBy(F.lit(date).alias("refresh"), "nationality").agg(
+            F.count("*").alias("cases"), _count(F.col("hit")).alias("hits"), _count(F.col("seen_hit")).alias("seen_hits"),
+            *[_count(F.col(label) == kind).alias(f"{kind}_cases{end}") for label, end in (("label", ""), ("label_full", "_full")) for kind in ("risk", "chance")]))
+        seen = seen.unionByName(tested.withColumn("hit", F.col("seen_hit")).select(cases.columns))
+    return reduce(DataFrame.unionByName, years)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
-from cohortree.plans import audits
+from cohortree.operators.cases import lookback_window
+from cohortree.plans import audits, jobs
+from cohortree.plans.profile_run import run_tree
 
 
 @pytest.fixture(scope="module")
@@ -53,3 +56,57 @@ def test_proxy_pairs_equal_a_count_of_all_pairs(spark, folder, tmp_path):
         both = sum(a[r.trait] == b[r.trait] for a, b in same)
         assert (r.same_proxy, r.same_both) == (len(same), both)
         assert r.base_share == sum(a[r.trait] == b[r.trait] for a, b in pairs) / len(pairs)
+
+
+@pytest.fixture(scope="module")
+def small(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+def _labeller(profiles):
+    """Labels a case, given by its seven features in order, by looking up all its prefixes."""
+    types = {tuple(p.features[f] for f in jobs.STANDARD_FEATURES[:len(p.features)]): p.type for p in profiles}
+
+    def label(features):
+        text = tuple(None if v is None else str(v) for v in features)
+        return next((types[text[:d]] for d in range(1, len(text) + 1) if text[:d] in types), "inbetween")
+    return label
+
+
+def test_swapped_traits_equal_a_recount(spark, small):
+    label = _labeller(jobs.export_profiles(spark, small).collect())
+    groups = Counter(tuple(c) for c in spark.read.parquet(f"{small}/profile_cases.parquet").select(*jobs.STANDARD_FEATURES).collect())
+    expected = Counter()
+    for trait in audits.TRAITS:
+        at = jobs.STANDARD_FEATURES.index(trait)
+        values = {g[at] for g in groups}
+        for group, n in groups.items():
+            own = label(group)
+            for value in values - {group[at]}:
+                expected[trait, group[at], value, own, label((*group[:at], value, *group[at + 1:]))] += n
+    rows = audits.trait_swap(spark, small).collect()
+    assert {tuple(r)[:5]: r.cases for r in rows} == expected
+    assert len(rows) == len(expected) and any(r.label_from != r.label_to for r in rows)
+
+
+def test_scrutiny_changes_only_what_later_refreshes_learn(spark, small):
+    rows = audits.scrutiny_feedback(spark, small).collect()
+    table = spark.read.parquet(f"{small}/profile_cases.parquet")
+    first, second, third = (dt.date(y, 1, 1) for y in (2021, 2022, 2023))
+    cases = [c.asDict() for c in table.collect()]
+
+    def labels(after, until):
+        known = spark.createDataFrame([tuple(c.values()) for c in cases], table.schema)
+        label = _labeller(run_tree(lookback_window(known, after, 5), jobs.STANDARD).profiles.collect())
+        return {c["case_id"]: label([c[f] for f in jobs.STANDARD_FEATURES]) for c in cases if after < c["decided_on"] <= until}
+
+    before = labels(first, second)
+    for c in cases:
+        if c["hit"] and c["case_id"] % 2 and before.get(c["case_id"], "risk") != "risk":
+            c["hit"] = False
+    for date, own in ((first, before), (second, labels(second, third))):
+        year = [r for r in rows if r.refresh == date]
+        assert sum(r.cases for r in year) == len(own)
+        assert [sum(r[f"{k}_cases"] for r in year) for k in ("risk", "chance")] == [list(own.values()).count(k) for k in ("risk", "chance")]
+    assert all(r.seen_hits <= r.hits <= r.cases for r in rows)
+    assert all((r.risk_cases, r.chance_cases) == (r.risk_cases_full, r.chance_cases_full) for r in rows if r.refresh == first)

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 1_000_000
 
 
 def by_size(batches: Iterator[pa.RecordBatch], text_col: int, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:

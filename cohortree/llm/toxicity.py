@@ -62,7 +62,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = Counter((w, fold) for w in _words(text))
             counts[toxic].update(own)
             texts.update(own.keys())
-        if len(texts) > 500_000:
+        if len(texts) > 100_000:
             yield flush()
     yield flush()
 

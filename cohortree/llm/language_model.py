@@ -1,10 +1,12 @@
 """Scores of texts under a hashed maximum-entropy language model.
 
-The model predicts a word in two steps: its class from the words before it, then the
-word within its class.  The first step is a softmax over ``CLASSES`` classes whose weights
-are looked up by hashes of the previous word, the previous two words and two words
-further back.  Frequent words are classes of their own; the others are grouped by their
-endings.  The second step uses word counts of the whole training text.
+Every word is a leaf of a binary tree, in which frequent words sit near the root.  The
+model predicts a word by the turns on the way to it.  Each turn is a softmax over the two
+branches, which starts from their shares of the training text and adds weights for the
+previous word, the previous two words and two words further back.  So the words before it
+decide about each single word, at a cost that grows with the logarithm of the vocabulary.
+The weights of all pairs of context and turn lie in one table, found by hash; it grows
+with the training text.
 
 Weights are trained by distributed gradient updates.  In each round every task
 moves the current weights over its own texts, and the changes are averaged.  Words are
@@ -18,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +28,13 @@ from cohortree.llm.batches import by_size
 from cohortree.llm.storage import stored
 from cohortree.llm.words import word_hashes
 
-CLASSES, FREQUENT_WORDS = 64, 40
-#: Rows of the weight table for each of the four context features.
-FEATURE_ROWS = (4096, 4096, 2048, 2048)
-ROUNDS, STEP_TOKENS, RATE = 2, 4096, 0.5
+#: The weight table has at least four places for a training token; the bounds are powers of two, the upper one 64 MB in a worker.
+LEAST_WEIGHTS, MOST_WEIGHTS = 12, 24
+ROUNDS, STEP_TOKENS, RATE = 2, 4096, 0.1
 #: Word counts that every task gets at most (16 bytes each); the others are joined by shuffle.
 MAX_COMMON_WORDS = 1_000_000
+#: Hash buckets for the words beyond those at most.  Words in one bucket share a leaf by their counts.
+MAX_BUCKETS = 1 << 21
 END = np.uint64(1)
 #: Bytes that belong to words (1) and those that separate them (0), with A-Z as a-z.
 WORD_BYTES = np.array([0 if b == 32 or 9 <= b <= 13 else (b + 32 if 65 <= b <= 90 else b) + 1 for b in range(256)], np.uint64)
@@ -40,60 +44,106 @@ class Tokens(NamedTuple):
     """Words and ends of several texts in one sequence."""
 
     hashes: np.ndarray
-    endings: np.ndarray
     text: np.ndarray
 
 
+class Words(NamedTuple):
+    """Sorted hashes of common words, and the buckets (of so many) that hold rare words."""
+
+    common: np.ndarray
+    rare: np.ndarray
+    buckets: int
+
+
+class Tree(NamedTuple):
+    """For each node its parent and whether it is the right branch; for each turn the log odds of the right one.  The root is last."""
+
+    parent: np.ndarray
+    right: np.ndarray
+    odds: np.ndarray
+
+
 def tokens_of(texts: list[bytes]) -> Tokens:
     """The words of each text, and one end after them."""
     data = b" ".join(texts) + b" "
-    starts, ends, hashes = word_hashes(data, WORD_BYTES)
+    starts, _, hashes = word_hashes(data, WORD_BYTES)
     begins = np.cumsum([0, *[len(x) + 1 for x in texts]])
     counts = np.diff(np.searchsorted(starts, begins))
-    last = np.cumsum(counts)
-    letters = np.concatenate([np.zeros(1, np.int64), WORD_BYTES[np.frombuffer(data, np.uint8)].astype(np.int64)])
-    endings = (letters[ends] * 31 + letters[ends - 1]) % (CLASSES - FREQUENT_WORDS)
-    return Tokens(np.insert(hashes, last, END), np.insert(endings, last, 0), np.repeat(np.arange(len(texts)), counts + 1))
-
-
-def _classes(frequent: np.ndarray, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-    """Class of each token: the place in ``frequent`` (sorted hashes), or that of its ending."""
-    at = np.minimum(np.searchsorted(frequent, hashes), max(len(frequent) - 1, 0))
-    own = frequent[at] == hashes if len(frequent) else np.zeros(len(hashes), bool)
-    return np.where(own, at, FREQUENT_WORDS + endings)
-
-
-def _context_rows(tokens: Tokens) -> np.ndarray:
-    """Rows of the weight table that hold for each token, one column per feature."""
+    return Tokens(np.insert(hashes, np.cumsum(counts), END), np.repeat(np.arange(len(texts)), counts + 1))
+
+
+def word_tree(mass: np.ndarray) -> Tree:
+    """Huffman tree over leaves of the given masses."""
+    leaves, n = np.argsort(mass, kind="stable").tolist(), len(mass)
+    total, parent, right = [*mass.tolist(), *[0.0] * (n - 1)], np.zeros(2 * n - 1, np.int32), np.zeros(2 * n - 1, bool)
+    odds, leaf, inner = np.zeros(2 * n - 1, np.float32), 0, n
+    for node in range(n, 2 * n - 1):
+        pair = []
+        for _ in range(2):  # the lightest node left is the next leaf or the oldest inner node
+            if leaf < n and (inner == node or total[leaves[leaf]] <= total[inner]):
+                pair.append(leaves[leaf])
+                leaf += 1
+            else:
+                pair.append(inner)
+                inner += 1
+        parent[pair], right[pair[1]] = node, True
+        total[node] = total[pair[0]] + total[pair[1]]
+        odds[node] = np.log(total[pair[1]] / total[pair[0]])
+    return Tree(parent, right, odds)
+
+
+def _place(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Place of each value in a sorted table, or the table's length."""
+    at = np.searchsorted(table, values)
+    return np.where(table[np.minimum(at, len(table) - 1)] == values, at, len(table)) if len(table) else at
+
+
+def _leaves(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Leaf of each token: first those of common words, then those of rare ones and last that of words never seen."""
+    at = _place(words.common, hashes)
+    other = np.flatnonzero(at == len(words.common))
+    at[other] += _place(words.rare, (hashes[other] >> np.uint64(20) & np.uint64(words.buckets - 1)).astype(np.int64))
+    return at
+
+
+def _contexts(tokens: Tokens) -> np.ndarray:
+    """Hashes of what stands before each token, one row per feature."""
     back = []
     for k in (1, 2, 3):
         earlier = np.concatenate([np.zeros(min(k, len(tokens.hashes)), np.uint64), tokens.hashes[:-k]])
         same = np.concatenate([np.full(min(k, len(tokens.text)), -1), tokens.text[:-k]]) == tokens.text
         back.append(np.where(same, earlier, np.uint64(0)))
     both = (back[0] * np.uint64(0x9E3779B97F4A7C15) ^ back[1]) * np.uint64(0xBF58476D1CE4E5B9)
-    features, offset, rows = (back[0], both, back[1], back[2]), 0, []
-    for value, size in zip(features, FEATURE_ROWS, strict=True):
-        rows.append(((value >> np.uint64(20)) % np.uint64(size)).astype(np.int64) + offset)
-        offset += size
-    return np.stack(rows, axis=1)
+    return np.stack([((x + np.uint64(i)) * np.uint64(0x94D049BB133111EB) >> np.uint64(32)).astype(np.uint32) for i, x in enumerate((back[0], both, back[1], back[2]))])
+
+
+def _turns(tree: Tree, weights: np.ndarray, contexts: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All turns on the way to each leaf: the token, places of the weights, whether it goes right, and the log odds of that."""
+    token, node, root, found = np.arange(len(leaves)), leaves, len(tree.parent) - 1, []
+    while len(node := node[(on := node != root)]):
+        token, up = token[on], tree.parent[node]
+        found.append((token, up, tree.right[node]))
+        node = up
+    token, up, right = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, bool))
+    mixed = (contexts.take(token, axis=1) ^ up.astype(np.uint32) * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B)
+    places = (mixed >> np.uint32(33 - len(weights).bit_length())).astype(np.int64)
+    return token, places, right, tree.odds[up] + weights.take(places).sum(axis=0)
 
 
-def _log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    total = weights[rows[:, 0]]
-    for k in range(1, rows.shape[1]):
-        total += weights[rows[:, k]]
-    total -= total.max(axis=1, keepdims=True)
-    return total - np.log(np.exp(total).sum(axis=1, keepdims=True))
+def log_probabilities(tree: Tree, weights: np.ndarray, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """Natural log of each leaf's probability after its context."""
+    token, _, right, odds = _turns(tree, weights, contexts, leaves)
+    return -np.bincount(token, np.log(1 + np.exp(np.minimum(np.where(right, -odds, odds), np.float32(80)))), len(leaves))
 
 
-def update(weights: np.ndarray, rows: np.ndarray, classes: np.ndarray, rate: float) -> None:
-    """One gradient step in place: each row moves by the mean error of the tokens that use it."""
-    error = -np.exp(_log_softmax(weights, rows))
-    error[np.arange(len(classes)), classes] += 1
-    for column in rows.T:
-        order = np.argsort(column, kind="stable")
-        used, first, n = np.unique(column[order], return_index=True, return_counts=True)
-        weights[used] += np.add.reduceat(error[order], first, axis=0) * (rate / (n + 10.0)).astype(np.float32)[:, None]
+def update(tree: Tree, weights: np.ndarray, squares: np.ndarray, contexts: np.ndarray, leaves: np.ndarray, rate: float) -> None:
+    """One gradient step in place.  A weight's steps shrink with its sum of squared gradients, kept in ``squares``."""
+    _, places, right, odds = _turns(tree, weights, contexts, leaves)
+    error = (right - 1 / (1 + np.exp(-odds))).astype(np.float32)
+    for at in places:
+        np.add.at(squares, at, error * error)
+    for at in places:
+        np.add.at(weights, at, np.float32(rate) * error / np.sqrt(squares.take(at) + np.float32(1)))
 
 
 def _texts(batch: pa.RecordBatch, column: int) -> list[bytes]:
@@ -101,55 +151,48 @@ def _texts(batch: pa.RecordBatch, column: int) -> list[bytes]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of words in a task's texts; a word's ending goes along."""
-    keys, endings, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    """Counts of words in a task's texts."""
+    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in by_size(batches, 0):
-        new = tokens_of(_texts(batch, 0))
-        own, first, n = np.unique(new.hashes, return_index=True, return_counts=True)
-        merged = np.concatenate([keys, own])
-        keys, at, back = np.unique(merged, return_index=True, return_inverse=True)
-        endings = np.concatenate([endings, new.endings[first]])[at]
+        own, n = np.unique(tokens_of(_texts(batch, 0)).hashes, return_counts=True)
+        keys, back = np.unique(np.concatenate([keys, own]), return_inverse=True)
         counts = np.bincount(back, np.concatenate([counts, n]), len(keys)).astype(np.int64)
         if len(keys) > 3_000_000:
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(endings.astype(np.int32)), pa.array(counts)], names=["word", "ending", "n"])
-            keys, endings, counts = keys[:0], endings[:0], counts[:0]
-    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(endings.astype(np.int32)), pa.array(counts)], names=["word", "ending", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["word", "n"])
+            keys, counts = keys[:0], counts[:0]
+    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
-def _train_round(training: DataFrame, weights: np.ndarray, frequent: np.ndarray, rate: float) -> np.ndarray:
-    """Average change of the weights over all tasks.  The changes are added up in slices, each by one task."""
-    current, slices = training.sparkSession.sparkContext.broadcast((weights, frequent)), 64
+def _train_round(training: DataFrame, weights: np.ndarray, model: Broadcast, rate: float) -> np.ndarray:
+    """Move each weight by its average change over the tasks that used it.  The changes are added up in slices, each by one task."""
+    context, slices = training.sparkSession.sparkContext, 64
+    current = context.broadcast(weights)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, top = current.value
-        own, seen = start.copy(), 0
+        (tree, words), start = model.value, current.value
+        own, squares = start.copy(), np.zeros_like(start)
         for batch in by_size(batches, 0):
             tokens = tokens_of(_texts(batch, 0))
-            rows, classes = _context_rows(tokens), _classes(top, tokens.hashes, tokens.endings)
-            for i in range(0, len(classes), STEP_TOKENS):
-                update(own, rows[i:i + STEP_TOKENS], classes[i:i + STEP_TOKENS], rate)
-            seen += len(classes)
-        if seen:
-            parts = np.split((own - start) * np.float32(seen), slices)
-            yield pa.RecordBatch.from_arrays([pa.array(range(slices), pa.int32()), pa.array([seen] * slices, pa.int64()), pa.array([p.tobytes() for p in parts], pa.binary())], names=["part", "seen", "change"])
+            contexts, leaves = _contexts(tokens), _leaves(words, tokens.hashes)
+            for i in range(0, len(leaves), STEP_TOKENS):
+                update(tree, own, squares, contexts[:, i:i + STEP_TOKENS], leaves[i:i + STEP_TOKENS], rate)
+        for i, (new, old) in enumerate(zip(np.split(own, slices), np.split(start, slices), strict=True)):
+            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([(new - old).astype(np.float16).tobytes()], pa.binary())], names=["part", "change"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, list] = {}
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, seen, change in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                total = totals.setdefault(part, [0, np.zeros(len(change) // 4, np.float64)])
-                total[0] += seen
-                total[1] += np.frombuffer(change, np.float32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(totals, pa.int32()), pa.array([t[0] for t in totals.values()], pa.int64()), pa.array([t[1].astype(np.float32).tobytes() for t in totals.values()], pa.binary())],
-            names=["part", "seen", "change"])
-
-    schema = "part int, seen long, change binary"
-    changes = training.mapInArrow(learn, schema).repartition("part").mapInArrow(add, schema).toArrow().to_pylist()  # the size of the weights
-    if not changes:
-        return weights
-    changes.sort(key=lambda r: r["part"])
-    return weights + np.concatenate([np.frombuffer(r["change"], np.float32) / np.float32(r["seen"]) for r in changes]).reshape(weights.shape)
+            for part, change in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                own = np.frombuffer(change, np.float16).astype(np.float32)
+                totals[part] = totals.get(part, 0) + np.stack([own, own != 0])
+        for part, (total, used) in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([(total / np.maximum(used, 1)).astype(np.float16).tobytes()], pa.binary())], names=["part", "change"])
+
+    # One long task per core: the more text a task learns from, the less is lost by averaging.
+    schema, tasks = "part int, change binary", training.coalesce(context.defaultParallelism)
+    changes = tasks.mapInArrow(learn, schema).repartition("part").mapInArrow(add, schema).toArrow().sort_by("part")  # half the size of the weights
+    current.destroy()
+    return weights + np.frombuffer(b"".join(changes["change"].to_pylist()), np.float16) if changes.num_rows else weights
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -160,50 +203,42 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     texts have only the end.  ``base_score`` takes each word's smoothed share of the
     training text, ``score`` the model's probability.  ``id`` must identify rows.
     """
-    counts = training.select("text").mapInArrow(_count, "word long, ending int, n long").groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n"))
-    counts = stored(counts, "word_counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
-    frequent = np.sort(top["word"].to_numpy(np.int64).view(np.uint64))
-    sizes = counts.withColumn("own", F.col("word").isin(top["word"].tolist())).groupBy(
-        F.when(F.col("own"), F.col("word")).alias("own_word"), F.when(~F.col("own"), F.col("ending")).alias("ending")).agg(
-        F.sum("n").alias("n"), F.count("*").alias("words")).collect()  # one row per class
-    tokens, words = sum(r["n"] for r in sizes), sum(r["words"] for r in sizes)
-    mass = np.full(CLASSES, 0.5)
-    for r in sizes:
-        at = FREQUENT_WORDS + r["ending"] if r["own_word"] is None else int(np.searchsorted(frequent, np.int64(r["own_word"]).view(np.uint64)))
-        mass[at] = r["n"] + 0.5 * (r["words"] + 1)
-
-    # At the start every context predicts the classes' shares of the training text.
-    start = np.log(mass / mass.sum()) / len(FEATURE_ROWS)
-    weights = np.tile(start.astype(np.float32), (sum(FEATURE_ROWS), 1))
-    for i in range(ROUNDS):  # each round takes other texts, so all of them are read once
-        part = training.where(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == i).select("text")
-        weights = _train_round(part, weights, frequent, RATE / (i + 1))
-
-    powers = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).count().collect()
-    total, least = 0, 62
-    for power, count in sorted(powers, reverse=True):
-        total += count
-        if total > MAX_COMMON_WORDS:
+    counts = stored(training.select("text").mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
+    powers = counts.groupBy(F.floor(F.log2("n")).cast("int").alias("power")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()
+    tokens, words = sum(r["n"] for r in powers), sum(r["words"] for r in powers)
+    common, least = 0, 62
+    for power, count, _ in sorted(powers, reverse=True):
+        if common + count > MAX_COMMON_WORDS:
             break
-        least = power
+        common, least = common + count, power
     table = counts.where(F.col("n") >= 1 << least).select("word", "n").toArrow()
     known, n = table["word"].to_numpy().view(np.uint64), table["n"].to_numpy()
     order = np.argsort(known)
-    model = docs.sparkSession.sparkContext.broadcast((weights, frequent, np.log10(mass), known[order], np.log10(n[order] + 0.5)))
+    known, n = known[order], n[order]
+    buckets = min(16 << (words - common).bit_length(), MAX_BUCKETS)
+    shared = counts.where(F.col("n") < 1 << least).groupBy(F.shiftrightunsigned("word", 20).bitwiseAND(buckets - 1).alias("bucket")).agg(
+        (F.sum("n") + 0.5 * (F.count("*") + 1)).cast("double").alias("mass")).toArrow().sort_by("bucket")
+    mass = np.concatenate([n + 0.5, shared["mass"].to_numpy(), [0.5]])
+
+    context = docs.sparkSession.sparkContext
+    leaves = context.broadcast((word_tree(mass), Words(known, shared["bucket"].to_numpy().astype(np.int64), buckets)))
+    weights = np.zeros(1 << min(max(tokens.bit_length() + 2, LEAST_WEIGHTS), MOST_WEIGHTS), np.float32)
+    for i in range(ROUNDS):  # each round takes other texts, so all of them are read once
+        part = training.where(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == i).select("text")
+        weights = _train_round(part, weights, leaves, RATE / (i + 1))
+    model = context.broadcast((weights, np.log10(mass)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, frequent, log_mass, known, log_count = model.value
+        (tree, known), (weights, log_mass) = leaves.value, model.value
         for batch in by_size(batches, 1):
             own = tokens_of(_texts(batch, 1))
-            rows, classes = _context_rows(own), _classes(frequent, own.hashes, own.endings)
-            context = -log_mass[classes]
-            for i in range(0, len(classes), STEP_TOKENS):
+            contexts, at = _contexts(own), _leaves(known, own.hashes)
+            context = -log_mass[at]
+            for i in range(0, len(at), STEP_TOKENS):
                 step = slice(i, i + STEP_TOKENS)
-                context[step] += _log_softmax(weights, rows[step])[np.arange(len(classes[step])), classes[step]] / np.log(10)
-            at = np.minimum(np.searchsorted(known, own.hashes), max(len(known) - 1, 0))
-            common = known[at] == own.hashes if len(known) else np.zeros(len(at), bool)
-            logs = np.where(common, log_count[at] if len(known) else 0.0, 0.0)
+                context[step] += log_probabilities(tree, weights, contexts[:, step], at[step]) / np.log(10)
+            common = at < len(known.common)
+            logs = np.where(common, log_mass[at], 0.0)
             rare, n = own.hashes[~common].view(np.int64), batch.num_rows
             ends = np.concatenate([[0], np.cumsum(np.bincount(own.text[~common], minlength=n))])
             yield pa.RecordBatch.from_arrays(

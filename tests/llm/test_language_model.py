@@ -40,12 +40,23 @@ def test_scores(spark, monkeypatch, common_words):
     assert sum(r["score"] - r["base_score"] for r in held_out) / sum(r["n_tokens"] for r in held_out) > 0.15
 
 
-def test_class_probabilities_add_up():
+def test_probabilities_of_all_words_add_up():
     rng = np.random.default_rng(1)
-    weights = rng.normal(size=(sum(language_model.FEATURE_ROWS), language_model.CLASSES)).astype(np.float32)
-    rows = language_model._context_rows(language_model.tokens_of([b"a b c", b"", b"d"]))
-    assert rows.shape == (7, 4)
-    assert np.exp(language_model._log_softmax(weights, rows)).sum(axis=1) == pytest.approx(np.ones(7), rel=1e-5)
+    tree, weights = language_model.word_tree(rng.random(500) ** 4 + 0.01), rng.normal(size=4096).astype(np.float32)
+    contexts = language_model._contexts(language_model.tokens_of([b"a b c", b"", b"d"]))
+    assert contexts.shape == (4, 7)
+    for context in contexts.T:
+        logs = language_model.log_probabilities(tree, weights, np.repeat(context[:, None], 500, axis=1), np.arange(500))
+        assert np.exp(logs).sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_earlier_words_tell_rare_words_apart(spark):
+    # Invented pairs: each second word follows only its own first word, and all are equally rare.
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(f"a{k} b{k}ing" for k in rng.integers(0, 300, 40))) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "id long, text string").repartition(3)
+    got = language_model.score_texts(docs, docs.where("id < 2900")).where("id >= 2900").collect()
+    assert sum(r["score"] - r["base_score"] for r in got) / sum(r["n_tokens"] for r in got) > 0.6
 
 
 def test_scores_of_empty_tables(spark):

@@ -3,14 +3,15 @@
 Toxic and ordinary training texts each give a word model with Kneser-Ney
 smoothing: counts are discounted, and the mass set free goes to a distribution
 that both models share.  That distribution counts in how many different texts
-a word occurs, not how often, so one text cannot make a word look common; words
-of fewer than ``MIN_TEXTS`` texts count as one rare word.
-
-A text's score compares its log-likelihoods under both models, per word.  Words
-that hardly differ between the models only reflect language and topic and are left
-out.  A logistic curve turns the difference into a probability.  The training texts
-themselves decide where "hardly" ends and what the curve is: each of them is scored by
-models that have not seen it, and the cut-off with the best predictions wins.
+a word occurs, not how often, so one text cannot make a word look common.
+
+A text's score compares its log-likelihoods under both models, per word.  Every word
+counts, for either side; rare and unseen ones are scored through the shared distribution.
+Since most words only reflect language and topic, the sum over well-attested words that
+clearly mark toxic texts is a second measure.  A logistic curve turns both into a
+probability.  The training texts themselves decide where "clearly" begins and what the
+curve is: each of them is scored by models that have not seen it, and the cut-off with
+the best predictions wins.
 """
 
 from __future__ import annotations
@@ -27,19 +28,20 @@ from pyspark.sql import functions as F
 
 from cohortree.llm.batches import by_size
 from cohortree.llm.storage import stored
+from cohortree.llm.words import word_hashes
 
 DISCOUNT = 0.75
+#: Texts that make a word well attested.
 MIN_TEXTS = 4
-#: Cut-offs to choose from: natural log of the likelihood ratio above which a word counts as evidence.
+#: Cut-offs to choose from: natural log of the likelihood ratio above which a word clearly marks toxic texts.
 CUTOFFS = (1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 5.0)
 #: Parts of the training texts; each is scored by models of the others.
 FOLDS = 10
 #: Labelled texts that the models learn from, about; a larger set is thinned by a hash of the id.
 MAX_TRAINING_TEXTS = 200_000
-#: The strongest words that a model keeps at most.
-MAX_EVIDENCE_WORDS = 200_000
 #: Digits, letters and non-ASCII bytes make words; A-Z count as a-z.
 AS_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+WORD_BYTES = np.array([0 if b == 32 else b + 1 for b in AS_WORDS], np.uint64)
 
 
 def _words(text: bytes | None) -> list[bytes]:
@@ -67,31 +69,46 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
+def _places(known: np.ndarray, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Text of each word, and its place in ``known`` (sorted hashes); unseen words come after the last."""
+    data = b" ".join(x or b"" for x in texts) + b" "
+    starts, _, hashes = word_hashes(data, WORD_BYTES)
+    counts = np.diff(np.searchsorted(starts, np.cumsum([0, *[len(x or b"") + 1 for x in texts]])))
+    at = np.searchsorted(known, hashes)
+    seen = known[np.minimum(at, len(known) - 1)] == hashes if len(known) else np.zeros(len(hashes), bool)
+    return np.repeat(np.arange(len(texts)), counts), np.where(seen, at, len(known))
+
+
+def _per_word(text: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    return np.bincount(text, values, n) / np.maximum(np.bincount(text, minlength=n), 1)
+
+
+def _measures(all_words: np.ndarray, clear_words: np.ndarray) -> np.ndarray:
+    """Both measures of each text on the scale of the curve."""
+    return np.column_stack([10 * all_words, scaled(clear_words)])
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Words with evidence for toxic texts, and the curve from evidence per word to probability."""
-
-    evidence: dict[bytes, float]
-    slope: float
-    offset: float
+    """Evidence of each word (by sorted hash, unseen ones last), that of clear words only, and the curve to probability."""
 
-    def ratio(self, text: bytes | None) -> float:
-        """Log-likelihood ratio of toxic to ordinary per word, over words with evidence."""
-        words = _words(text)
-        known = self.evidence
-        return sum(known[w] for w in words if w in known) / max(len(words), 1)
+    known: np.ndarray
+    evidence: np.ndarray
+    clear: np.ndarray
+    curve: np.ndarray
 
-    def probability(self, ratio: float) -> float:
-        return 1 / (1 + math.exp(-max(-40.0, min(40.0, self.offset + self.slope * scaled(ratio)))))
+    def probabilities(self, texts: list[bytes | None]) -> np.ndarray:
+        text, at = _places(self.known, texts)
+        x = _measures(*(_per_word(text, values[at], len(texts)) for values in (self.evidence, self.clear)))
+        return 1 / (1 + np.exp(-np.clip(x @ self.curve[:-1] + self.curve[-1], -40, 40)))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``id, score`` (0 to 1) for each row of ``docs`` (``id``, ``text``); null and empty texts have no evidence."""
         model = docs.sparkSession.sparkContext.broadcast(self)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = model.value
             for batch in by_size(batches, 1):
-                scores = [own.probability(own.ratio(t)) for t in batch.column(1).cast(pa.binary()).to_pylist()]
+                scores = model.value.probabilities(batch.column(1).cast(pa.binary()).to_pylist())
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], names=["id", "score"])
 
         return docs.select("id", "text").mapInArrow(run, f"id {dict(docs.dtypes)['id']}, score double")
@@ -102,37 +119,41 @@ def scaled(ratio: float | np.ndarray) -> float | np.ndarray:
     return np.log1p(np.asarray(ratio) * 1000)
 
 
-def fit_curve(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic regression with a weak penalty, by Newton steps."""
-    design, weights = np.column_stack([x, np.ones(len(x))]), np.zeros(2)
+def fit_curve(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Slopes and, last, offset of a logistic regression with a weak penalty, by Newton steps."""
+    design = np.column_stack([x, np.ones(len(x))])
+    weights = np.zeros(design.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -40, 40)))
         slope = design.T @ (toxic - p) - 0.1 * weights
-        step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(2), slope)
+        step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(len(weights)), slope)
         weights += np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-8:
             break
-    return float(weights[0]), float(weights[1])
+    return weights
 
 
-def _evidence(words: DataFrame) -> DataFrame:
-    """``word, evidence``: log of the toxic to the ordinary likelihood, without each fold in turn and, last, from all texts."""
-    frequent = F.col("texts") >= MIN_TEXTS
+def _evidence(words: DataFrame) -> tuple[DataFrame, list[float]]:
+    """``word, texts, evidence``: log of the toxic to the ordinary likelihood, without each fold in turn and, last, from all texts.
+
+    The list holds the same for words that no training text has.
+    """
     names = [(f"ordinary_{i}", f"toxic_{i}") for i in range(FOLDS + 1)]
     total = words.agg(F.sum("texts").alias("texts"), *[x for pair in names for c in pair for x in (
-        F.sum(c).alias(c),
-        (F.count_if(frequent & (F.col(c) > 0)) + F.max(F.when(~frequent & (F.col(c) > 0), 1).otherwise(0))).alias(f"kinds_{c}"))]).first()
+        F.sum(c).alias(c), F.count_if(F.col(c) > 0).alias(f"kinds_{c}"))]).first()
 
     def smoothed(c: str) -> Column:
         backoff = DISCOUNT * total[f"kinds_{c}"] * F.col("texts") / total["texts"]
         return (F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + backoff) / total[c]
 
-    return words.where(frequent).select("word", F.array(*[
-        F.log(smoothed(toxic) / smoothed(ordinary)) if total[ordinary] and total[toxic] else F.lit(0.0) for ordinary, toxic in names]).alias("evidence"))
+    both = [bool(total[ordinary] and total[toxic]) for ordinary, toxic in names]
+    unseen = [math.log(total[f"kinds_{t}"] / total[t] * total[o] / total[f"kinds_{o}"]) if ok else 0.0 for ok, (o, t) in zip(both, names, strict=True)]
+    return words.select("word", "texts", F.array(*[
+        (F.log(smoothed(t) / smoothed(o)) if ok else F.lit(0.0)).cast("float") for ok, (o, t) in zip(both, names, strict=True)]).alias("evidence")), unseen
 
 
-def _log_loss(x: np.ndarray, toxic: np.ndarray, curve: tuple[float, float]) -> float:
-    return float(np.logaddexp(0, np.where(toxic == 1, -1, 1) * (curve[0] * x + curve[1])).mean())
+def _log_loss(x: np.ndarray, toxic: np.ndarray, curve: np.ndarray) -> float:
+    return float(np.logaddexp(0, np.where(toxic == 1, -1, 1) * (x @ curve[:-1] + curve[-1])).mean())
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -152,25 +173,29 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     without = [F.sum(F.when(F.col("fold") != i, F.col(c)).otherwise(0)).alias(f"{c}_{i}") for i in range(FOLDS + 1) for c in ("ordinary", "toxic")]
     counts = marked.mapInArrow(_count_words, "word binary, fold int, ordinary long, toxic long, texts long")
     words = stored(counts.groupBy("word").agg(F.sum("texts").alias("texts"), *without), "word_counts")
-    strongest = F.array_max("evidence")
-    table = _evidence(words).where(strongest > CUTOFFS[0]).orderBy(F.desc(strongest), "word").limit(MAX_EVIDENCE_WORDS).toArrow()
-    values = np.array(table["evidence"].to_pylist()).reshape(-1, FOLDS + 1)
-    known = docs.sparkSession.sparkContext.broadcast(({w: i for i, w in enumerate(table["word"].to_pylist())}, values))
-
-    def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Evidence per word under each cut-off, from models that have not seen the text."""
-        place, values = known.value
+    evidence, unseen = _evidence(words)
+    table = evidence.toArrow()  # the vocabulary of at most MAX_TRAINING_TEXTS texts
+    _, _, hashes = word_hashes(b" ".join(table["word"].to_pylist()) + b" ", WORD_BYTES)
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    values = table["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS + 1)[order]
+    values = np.concatenate([values, np.array([unseen], np.float32)])
+    attested = np.append(table["texts"].to_numpy()[order] >= MIN_TEXTS, False)
+    known = docs.sparkSession.sparkContext.broadcast((hashes, values, attested))
+
+    def measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Evidence per word, of all words and of the clear ones under each cut-off, from models that have not seen the text."""
+        hashes, values, attested = known.value
         for batch in by_size(batches, 0):
-            out = []
-            for text, fold in zip(batch.column(0).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist(), strict=True):
-                words = _words(text)
-                own = values[[place[w] for w in words if w in place], fold]
-                out.append([float(own[own > c].sum()) / max(len(words), 1) for c in CUTOFFS])
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.list_(pa.float64())), batch.column(1)], names=["ratios", "toxic"])
-
-    sample = marked.mapInArrow(ratios, "ratios array<double>, toxic int").toArrow()  # a few numbers per training text
-    toxic, x = sample["toxic"].to_numpy(), scaled(np.array(sample["ratios"].to_pylist()).reshape(-1, len(CUTOFFS)))
-    curves = [fit_curve(column, toxic) for column in x.T]
-    best = min(range(len(CUTOFFS)), key=lambda i: _log_loss(x[:, i], toxic, curves[i])) if len(toxic) else 0
-    evidence = {w: v for w, v in zip(table["word"].to_pylist(), values[:, FOLDS].tolist(), strict=True) if v > CUTOFFS[best]}
-    return ToxicityModel(evidence, *curves[best])
+            text, at = _places(hashes, batch.column(0).cast(pa.binary()).to_pylist())
+            own = values[at, batch.column(2).to_numpy()[text]]
+            sums = [_per_word(text, x, batch.num_rows) for x in (own, *(np.where(attested[at] & (own > c), own, 0) for c in CUTOFFS))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.column_stack(sums).tolist(), pa.list_(pa.float64())), batch.column(1)], names=["sums", "toxic"])
+
+    sample = marked.mapInArrow(measures, "sums array<double>, toxic int").toArrow()  # a few numbers per training text
+    toxic, sums = sample["toxic"].to_numpy(), np.array(sample["sums"].to_pylist()).reshape(-1, len(CUTOFFS) + 1)
+    x = [_measures(sums[:, 0], column) for column in sums.T[1:]]
+    curves = [fit_curve(one, toxic) for one in x]
+    best = min(range(len(CUTOFFS)), key=lambda i: _log_loss(x[i], toxic, curves[i])) if len(toxic) else 0
+    own = values[:, FOLDS]
+    return ToxicityModel(hashes, own, np.where(attested & (own > CUTOFFS[best]), own, 0), curves[best])

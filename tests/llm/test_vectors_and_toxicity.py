@@ -59,6 +59,15 @@ def test_toxicity_of_held_out_texts(spark):
     assert sorted((r["id"], r["score"] >= 0.7) for r in got if r["id"] >= 900) == [(900, False), (901, False), (902, False), (902, True)]
 
 
+def test_rare_and_ordinary_words_count(spark):
+    # Invented words: each marks texts of one kind, and none occurs in more than two of them.
+    rows = [(i, " ".join([f"{'bad' if i % 2 else 'good'}{i // 4}"] * 5 + ["filler"] * 5), i % 2) for i in range(400)]
+    frame = spark.createDataFrame(rows, "id long, text string, toxic int")
+    probes = spark.createDataFrame([(1, "bad7 filler"), (2, "filler filler"), (3, "good7 filler")], "id long, text string")
+    bad, neutral, good = (r["score"] for r in toxicity.train(frame, frame.select("id", "toxic")).score(probes).orderBy("id").collect())
+    assert bad > neutral > good
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "id long, text string")
     none = spark.createDataFrame([], "id long, toxic int")

@@ -1,7 +1,9 @@
 """Prepare a text corpus for language-model training, stage by stage.
 
 Each stage works on everything that the one before it kept.  The first four return
-documents with all their columns; the last one returns token ids.
+documents with all their columns; the last one returns token ids.  Document ids may be
+null or repeated: rows are told apart by a key of their own, the column ``_row``, which the
+first stage adds.
 """
 
 from __future__ import annotations
@@ -16,41 +18,53 @@ from cohortree.llm.storage import stored
 from cohortree.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique key per row.  It is written with the rows, so that it stays the same when they are read again."""
+    return docs if "_row" in docs.columns else stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+
+
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").alias("id"), "text")
+    return docs.select(F.col("_row").alias("id"), "text")
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ids ``dropped`` lists."""
-    dropped = stored(dropped.select(F.col("id").alias("doc_id")), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """``docs`` without the rows whose keys ``dropped`` lists."""
+    dropped = stored(dropped.select(F.col("id").alias("_row")), "dropped")
+    return docs.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model, trained on two thirds of the labels, rejects."""
-    labels = read_table(spark, sf_dir, "labels").where(queries.training_part("doc_id", 3)).select(F.col("doc_id").alias("id"), "toxic")
+    docs = _keyed(docs)
+    labels = read_table(spark, sf_dir, "labels").where(queries.training_part("doc_id", 3)).select("doc_id", "toxic").distinct()
+    labels = docs.select("doc_id", F.col("_row").alias("id")).join(labels, "doc_id").select("id", "toxic")
     scores = toxicity.train(_texts(docs), labels).score(_texts(docs))
     return _without(docs, scores.where(F.col("score") >= queries.TOXIC_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(_texts(docs), queries.SHINGLE_WORDS, queries.MAX_BITS)
-    return _without(docs, groups.where("id <> component"))
+    """Keep one document of each group of near copies: that with the smallest id, a null id only if there is no other."""
+    docs = _keyed(docs)
+    groups = stored(simhash.near_duplicates(_texts(docs), queries.SHINGLE_WORDS, queries.MAX_BITS).select("id", "component"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id"))["id"]
+    kept = groups.join(docs.select("doc_id", F.col("_row").alias("id")), "id").groupBy("component").agg(first.alias("id"))
+    return _without(docs, groups.join(kept, "id", "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share a window of ten words with a benchmark item."""
+    docs = _keyed(docs)
     items = read_table(spark, sf_dir, "benchmark").select(F.col("item_id").alias("id"), "text")
     return _without(docs, decontamination.contamination(_texts(docs), items).where("n_hit > 0"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind, such as ``<EMAIL>``; ``n_chars`` follows the new text."""
+    docs = _keyed(docs)
     found = personal_data.find_spans(_texts(docs)).where(F.size("spans") > 0)
-    found = stored(found.select(F.col("id").alias("doc_id"), F.col("spans").alias("_spans")), "spans")
+    found = stored(found.select(F.col("id").alias("_row"), F.col("spans").alias("_spans")), "spans")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(personal_data.redact(F.col("text"), "_spans"))
-    redacted = docs.join(found, "doc_id", "left").withColumn("text", text)
+    redacted = docs.join(found, "_row", "left").withColumn("text", text)
     if "n_chars" in docs.columns:
         length = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
         redacted = redacted.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
@@ -60,7 +74,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, and the text decoded from them: ``doc_id, n_tokens, ids, text``."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return bpe.decode(bpe.encode(_texts(docs), path), path).withColumnRenamed("id", "doc_id")
+    docs = _keyed(docs)
+    decoded = bpe.decode(bpe.encode(_texts(docs), path), path)
+    return decoded.join(docs.select("doc_id", F.col("_row").alias("id")), "id").select("doc_id", "n_tokens", "ids", "text")
 
 
 STAGES = [

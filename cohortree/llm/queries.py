@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortree.llm import bpe, decontamination, language_model, personal_data, sharding, simhash, token_counts, toxicity, vector_links, warc
+from cohortree.llm import bpe, decontamination, language_model, merkle, personal_data, quality, sharding, simhash, token_counts, toxicity, vector_links, warc, whitening
 from cohortree.session import shared_dir
 from cohortree.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
 SHARDS = 24
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.5
 MIN_COSINE = 0.93
 SHINGLE_WORDS, MAX_BITS = 3, 3
+COMPONENTS = 32
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +91,15 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (~training_part("doc_id", 3)).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
+def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of each document, from dictionaries built on two thirds of the labels."""
+    docs = _texts(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where(training_part("doc_id", 3)).select(F.col("doc_id").alias("id"), "quality")
+    scores = quality.train(docs, labels).score(docs).withColumnRenamed("id", "doc_id")
+    return scores.select(
+        "doc_id", (~training_part("doc_id", 3)).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and group of each embedding among those with the same label; the smallest id of a group is kept."""
     vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
@@ -110,3 +122,24 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     return language_model.score_texts(docs, docs.where(training_part("id", 5))).select(
         F.col("id").alias("doc_id"), (~training_part("id", 5)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def proven_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in a Merkle manifest, and whether its proof notices that capitals were lowered in every fifth text."""
+    columns = ("doc_id", "source", "lang", "n_chars", "text")
+    docs = read_table(spark, data_dir, "documents").select(*columns)
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0, lowered).otherwise(F.col("text"))
+    rows = docs.select("doc_id", "source", merkle.digest(*columns).alias("leaf"), merkle.digest(*columns[:-1], changed).alias("found_leaf"))
+    folded = merkle.folded("found_leaf", "siblings")
+    return merkle.build_manifest(rows, "source", "doc_id", "leaf").proofs().select(
+        "doc_id", "leaf", "subroot", "root", merkle.sibling_digest("siblings").alias("proof_sha256"), folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the leading components of all embeddings, scaled to variance 1; one row per component."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return whitening.whiten(vectors, COMPONENTS).select(
+        F.col("id").alias("vec_id"), "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("component", "value"),
+    ).select("vec_id", (F.col("component") + 1).alias("component"), "n", "deviation", "value.whitened", "value.explained", "identity_error")

@@ -45,34 +45,66 @@ NEEDS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+[0-9]"}
 IP_PARTS = r"^(?:0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]?|)(?:\.|$)){4}$"
 #: Known endings of mail domains, card issuers' first digits and phone prefixes.
 KNOWN = {
-    "email": r"\b(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl)$",
+    "email": (
+        r"\b(?:com|org|net|edu|gov|mil|int|info|biz|name|io|ai|app|dev|co|me|tv|eu|uk|ie|de|at|ch|li|fr|be|lu|nl|es|pt|it|gr|se|no|dk|fi|is|"
+        r"pl|cz|sk|hu|ro|bg|hr|si|rs|ee|lv|lt|ua|ru|tr|il|us|ca|mx|br|ar|cl|pe|au|nz|jp|kr|cn|tw|hk|sg|my|id|th|vn|ph|in|pk|za|ng|ke|eg|ma)$"),
     "ip": r"^(?:2[0-9a-f]{3}:|(?!0|10\.|127\.)[0-9]{1,3}\.)",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)",
-    "phone": r"^(?:\+(?:1|3[0-9]|4[0-9])|\(?[2-9])",
+    "phone": r"^(?:\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[235689][0-9]{2})|\(?[2-9])",
 }
 ABOUT_PEOPLE = r"(?i)\b(?:e-?mail|mail|contact|phone|tel|mobile|call|fax|card|visa|credit|host|server|ip|address)\b"
 ABOUT_THINGS = r"(?i)\b(?:version|token|key|hash|id|isbn|order|serial|invoice|sku|part)\b"
 CONTEXT_CHARS = 30
 SPAN = "array<struct<start:int,kind:int,end:int,found:string>>"
+LAST_PLACE = (1 << 31) - 1
+LARGER = lambda a, b: F.greatest(a, b)
+#: Numbers that are merged one by one, and characters in a block of text.
+RUN, BLOCK_CHARS = 128, 1024
 VOTES = ("format_vote", "list_vote", "words_vote", "edges_vote")
 FEATURES = ("is_email", "is_ip", "is_card", "is_phone", "strict", "separated", "own_word", "named", "near_things")
 MIN_PROBABILITY = 0.9
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each number, ``merge`` of all numbers before it, starting from 0.
+
+    Runs of numbers are merged first, and then the runs, so long lists take little more than linear time.
+    """
+    merged = lambda numbers, count: F.aggregate(F.slice(numbers, F.lit(1), count), F.lit(0), merge)
+    runs = lambda x: F.transform(F.sequence(F.lit(1), F.greatest(F.size(x), F.lit(1)), F.lit(RUN)), lambda i: F.slice(x, i, RUN))
+    totals = lambda parts: F.transform(parts, lambda part: F.aggregate(part, F.lit(0), merge))
+    within = lambda part, before: F.transform(part, lambda _, i: merge(before, merged(part, i)))
+    return _let(values, lambda x: _let(runs(x), lambda parts: _let(totals(parts), lambda sums: F.flatten(
+        F.zip_with(parts, F.transform(sums, lambda _, i: merged(sums, i)), within)))))
+
+
+def _blocks(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+
+
+def _cut(blocks: Column, begin: Column, end: Column) -> Column:
+    """The characters from ``begin`` to ``end`` of a text in blocks.  Reaching into the whole text would count its characters each time."""
+    first = F.floor(begin / BLOCK_CHARS).cast("int")
+    near = F.array_join(F.slice(blocks, first + 1, F.floor(end / BLOCK_CHARS).cast("int") - first + 1), "")
+    return F.substring(near, begin - first * BLOCK_CHARS + 1, end - begin)
+
+
 def _located(text: Column, pattern: str, kind: int) -> Column:
     """All matches of ``pattern`` with their places: the text between matches gives the offsets."""
-    steps = F.zip_with(
+    steps = F.filter(F.zip_with(
         F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda gap, found: F.struct(F.length(gap).alias("gap"), found.alias("found")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+        lambda gap, found: F.struct(F.length(gap).alias("gap"), F.length(found).alias("length"), found.alias("found"))), lambda s: s["found"].isNotNull())
 
-    def add(state: Column, step: Column) -> Column:
-        begin = state["at"] + step["gap"]
-        end = begin + F.length(step["found"])
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), step["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def place(step: Column, before: Column) -> Column:
+        start = before + step["gap"]
+        return F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + step["length"]).alias("end"), step["found"].alias("found"))
 
-    return F.aggregate(F.filter(steps, lambda s: s["found"].isNotNull()), start, add, lambda state: state["spans"])
+    return _let(steps, lambda s: F.zip_with(s, _running(F.transform(s, lambda x: x["gap"] + x["length"]), lambda a, b: a + b), place))
 
 
 def _passes(kind: str) -> Callable[[Column], Column]:
@@ -97,8 +129,18 @@ def standard_spans(text: Column) -> Column:
 def _loose_spans(text: Column, standard: Column) -> Column:
     """Candidates in loose formats that overlap no standard span."""
     found = [_located(text, LOOSE_FORMATS[kind], i) for i, kind in enumerate(KINDS)]
-    apart = lambda s: ~F.exists(standard, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    return F.when(text.rlike(r"[0-9]{3}|[\[(]at[\])]|:[0-9A-Fa-f]{1,4}:"), F.filter(F.concat(*found), apart)).otherwise(F.array().cast(SPAN))
+    mark = lambda is_open: lambda s: F.struct(s["start"].alias("start"), F.lit(is_open).alias("open"), s.alias("span"))
+
+    def apart(both: Column) -> Column:
+        # In order of their starts, a candidate must begin after all standard spans before it and end before the next one.
+        reached = _running(F.transform(both, lambda s: F.when(s["open"], 0).otherwise(s["span"]["end"])), LARGER)
+        room = _running(F.transform(F.reverse(both), lambda s: F.when(s["open"], 0).otherwise(LAST_PLACE - s["start"])), LARGER)
+        limits = F.zip_with(reached, F.reverse(room), lambda a, b: F.struct(a.alias("from"), (LAST_PLACE - b).alias("to")))
+        kept = F.zip_with(both, limits, lambda s, limit: F.when(s["open"] & (s["start"] >= limit["from"]) & (s["span"]["end"] <= limit["to"]), s["span"]))
+        return F.filter(kept, lambda s: s.isNotNull())
+
+    free = _let(F.array_sort(F.concat(F.transform(standard, mark(False)), F.transform(F.concat(*found), mark(True)))), apart)
+    return F.when(text.rlike(r"[0-9]{3}|[\[(]at[\])]|:[0-9A-Fa-f]{1,4}:"), free).otherwise(F.array().cast(SPAN))
 
 
 def _by_kind(kind: Column, values: dict[str, Column]) -> Column:
@@ -174,12 +216,14 @@ def find_spans(docs: DataFrame) -> DataFrame:
     those that the classifier adds.  ``id`` must identify rows.
     """
     text = F.coalesce("text", F.lit(""))
-    context = lambda s: F.struct(
-        s.alias("span"), F.substring(text, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_CHARS))).alias("before"),
-        F.substring(text, s["end"] + 1, F.lit(1)).alias("after"))
+
+    def in_context(spans: str) -> Column:
+        return F.when(F.size(spans) > 0, _let(_blocks(text), lambda blocks: F.transform(spans, lambda s: F.struct(
+            s.alias("span"), _cut(blocks, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)), s["start"]).alias("before"), _cut(blocks, s["end"], s["end"] + 1).alias("after")))))
+
     found = docs.select("id", "text", standard_spans(text).alias("standard")).withColumn("loose", _loose_spans(text, F.col("standard")))
     found = stored(found.select(
-        "id", "standard", F.transform("standard", context).alias("sure"), F.transform("loose", context).alias("open")), "candidates")
+        "id", "standard", in_context("standard").alias("sure"), in_context("loose").alias("open")), "candidates")
     candidates = found.select("id", F.lit(True).alias("standard"), F.inline("sure")).union(
         found.select("id", F.lit(False).alias("standard"), F.inline("open")))
     judged = _judged(candidates)
@@ -193,12 +237,13 @@ def find_spans(docs: DataFrame) -> DataFrame:
 def redact(text: Column, spans: Column | str) -> Column:
     """``text`` with each span replaced by its kind in angle brackets; overlapping spans become one."""
     names = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def add(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        parts = F.when(span["start"] < state["at"], state["parts"]).otherwise(F.concat(state["parts"], F.array(gap, names[span["kind"]])))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
+    spans = F.col(spans) if isinstance(spans, str) else spans
+    ends = F.transform(spans, lambda s: s["end"])
+
+    def replaced(blocks: Column) -> Column:
+        parts = F.zip_with(spans, _running(ends, LARGER), lambda s, at: F.when(s["start"] < at, "").otherwise(
+            F.concat(_cut(blocks, at, s["start"]), names[s["kind"]])))
+        return F.concat(F.array_join(parts, ""), _cut(blocks, F.coalesce(F.array_max(ends), F.lit(0)), F.length(text)))
 
-    return F.aggregate(spans, start, add, lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
+    return _let(_blocks(text), replaced)

@@ -17,7 +17,6 @@ the best predictions wins.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortree.llm.batches import by_size
+from cohortree.llm.calibration import fit_curve, probabilities
 from cohortree.llm.storage import stored
 from cohortree.llm.words import word_hashes
 
@@ -37,46 +37,49 @@ MIN_TEXTS = 4
 CUTOFFS = (1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 5.0)
 #: Parts of the training texts; each is scored by models of the others.
 FOLDS = 10
-#: Labelled texts that the models learn from, about; a larger set is thinned by a hash of the id.
-MAX_TRAINING_TEXTS = 200_000
+#: Labelled texts that the models learn from, and their bytes in total, about; a larger set is thinned by a hash of the id.
+#: Their words, some 60 bytes each, are held by the driver and every worker.
+MAX_TRAINING_TEXTS, MAX_TRAINING_BYTES = 200_000, 500_000_000
 #: Digits, letters and non-ASCII bytes make words; A-Z count as a-z.
-AS_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-WORD_BYTES = np.array([0 if b == 32 else b + 1 for b in AS_WORDS], np.uint64)
+WORD_BYTES = np.array([b + 33 if 65 <= b <= 90 else b + 1 if b >= 128 or chr(b).isalnum() else 0 for b in range(256)], np.uint64)
 
 
-def _words(text: bytes | None) -> list[bytes]:
-    return (text or b"").translate(AS_WORDS).split()
+def _word_counts(parts: list[pa.Table]) -> pa.Table:
+    return pa.concat_tables(parts).group_by(["word", "cell"]).aggregate([("n", "sum"), ("texts", "sum")]).rename_columns(["word", "cell", "n", "texts"])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences per class, and texts, of each word in each fold."""
-    counts, texts = (Counter(), Counter()), Counter()
-
-    def flush() -> pa.RecordBatch:
-        keys = list(texts)
-        columns = [pa.array([k[0] for k in keys], pa.binary()), pa.array([k[1] for k in keys], pa.int32()), *(pa.array([c[k] for k in keys], pa.int64()) for c in (*counts, texts))]
-        for c in (*counts, texts):
-            c.clear()
-        return pa.RecordBatch.from_arrays(columns, names=["word", "fold", "ordinary", "toxic", "texts"])
-
+    """Occurrences of each word, by hash, and texts that have it, in each cell of fold and class."""
+    parts: list[pa.Table] = []
     for batch in by_size(batches, 0):
-        for text, toxic, fold in zip(batch.column(0).cast(pa.binary()).to_pylist(), *(batch.column(i).to_pylist() for i in (1, 2)), strict=True):
-            own = Counter((w, fold) for w in _words(text))
-            counts[toxic].update(own)
-            texts.update(own.keys())
-        if len(texts) > 100_000:
-            yield flush()
-    yield flush()
+        hashes, text = _hashed_words(batch.column(0).cast(pa.binary()).to_pylist())
+        own = pa.table({"word": hashes.view(np.int64), "text": text}).group_by(["word", "text"]).aggregate([([], "count_all")])
+        cells = 2 * batch.column(2).to_numpy() + batch.column(1).to_numpy()
+        parts.append(_word_counts([pa.table({
+            "word": own["word"], "cell": pa.array(cells[own["text"].to_numpy()], pa.int32()), "n": own["count_all"], "texts": pa.array(np.ones(own.num_rows, np.int64))})]))
+        if sum(p.num_rows for p in parts) > 1_000_000:
+            parts = [_word_counts(parts)]
+            if parts[0].num_rows > 500_000:
+                yield from parts[0].to_batches()
+                parts = []
+    if parts:
+        yield from _word_counts(parts).to_batches()
+
+
+def _hashed_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word, and the text that it stands in."""
+    data = b" ".join(x or b"" for x in texts) + b" "
+    starts, _, hashes = word_hashes(data, WORD_BYTES)
+    counts = np.diff(np.searchsorted(starts, np.cumsum([0, *[len(x or b"") + 1 for x in texts]])))
+    return hashes, np.repeat(np.arange(len(texts)), counts)
 
 
 def _places(known: np.ndarray, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """Text of each word, and its place in ``known`` (sorted hashes); unseen words come after the last."""
-    data = b" ".join(x or b"" for x in texts) + b" "
-    starts, _, hashes = word_hashes(data, WORD_BYTES)
-    counts = np.diff(np.searchsorted(starts, np.cumsum([0, *[len(x or b"") + 1 for x in texts]])))
+    hashes, text = _hashed_words(texts)
     at = np.searchsorted(known, hashes)
     seen = known[np.minimum(at, len(known) - 1)] == hashes if len(known) else np.zeros(len(hashes), bool)
-    return np.repeat(np.arange(len(texts)), counts), np.where(seen, at, len(known))
+    return text, np.where(seen, at, len(known))
 
 
 def _per_word(text: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
@@ -100,7 +103,7 @@ class ToxicityModel:
     def probabilities(self, texts: list[bytes | None]) -> np.ndarray:
         text, at = _places(self.known, texts)
         x = _measures(*(_per_word(text, values[at], len(texts)) for values in (self.evidence, self.clear)))
-        return 1 / (1 + np.exp(-np.clip(x @ self.curve[:-1] + self.curve[-1], -40, 40)))
+        return probabilities(x, self.curve)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``id, score`` (0 to 1) for each row of ``docs`` (``id``, ``text``); null and empty texts have no evidence."""
@@ -119,22 +122,8 @@ def scaled(ratio: float | np.ndarray) -> float | np.ndarray:
     return np.log1p(np.asarray(ratio) * 1000)
 
 
-def fit_curve(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Slopes and, last, offset of a logistic regression with a weak penalty, by Newton steps."""
-    design = np.column_stack([x, np.ones(len(x))])
-    weights = np.zeros(design.shape[1])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ weights, -40, 40)))
-        slope = design.T @ (toxic - p) - 0.1 * weights
-        step = np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 0.1 * np.eye(len(weights)), slope)
-        weights += np.clip(step, -2, 2)
-        if np.abs(step).max() < 1e-8:
-            break
-    return weights
-
-
 def _evidence(words: DataFrame) -> tuple[DataFrame, list[float]]:
-    """``word, texts, evidence``: log of the toxic to the ordinary likelihood, without each fold in turn and, last, from all texts.
+    """``word, texts, evidence_0...``: log of the toxic to the ordinary likelihood, without each fold in turn and, last, from all texts.
 
     The list holds the same for words that no training text has.
     """
@@ -148,8 +137,8 @@ def _evidence(words: DataFrame) -> tuple[DataFrame, list[float]]:
 
     both = [bool(total[ordinary] and total[toxic]) for ordinary, toxic in names]
     unseen = [math.log(total[f"kinds_{t}"] / total[t] * total[o] / total[f"kinds_{o}"]) if ok else 0.0 for ok, (o, t) in zip(both, names, strict=True)]
-    return words.select("word", "texts", F.array(*[
-        (F.log(smoothed(t) / smoothed(o)) if ok else F.lit(0.0)).cast("float") for ok, (o, t) in zip(both, names, strict=True)]).alias("evidence")), unseen
+    return words.select("word", "texts", *[
+        (F.log(smoothed(t) / smoothed(o)) if ok else F.lit(0.0)).cast("float").alias(f"evidence_{i}") for i, (ok, (o, t)) in enumerate(zip(both, names, strict=True))]), unseen
 
 
 def _log_loss(x: np.ndarray, toxic: np.ndarray, curve: np.ndarray) -> float:
@@ -166,21 +155,27 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     share = MAX_TRAINING_TEXTS / max(labels.count(), MAX_TRAINING_TEXTS)
     chosen = labels.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < round(share * 1_000_000))
     marked = docs.select("id", "text").join(F.broadcast(chosen), "id")
-    once = marked.groupBy(F.xxhash64("text").alias("text"), "toxic").agg(F.min("id").alias("id")).select(
-        "id", "toxic", F.pmod("text", F.lit(FOLDS)).cast("int").alias("fold"))
-    marked = docs.select("id", "text").join(F.broadcast(stored(once, "training_ids")), "id").select("text", "toxic", "fold")
-
-    without = [F.sum(F.when(F.col("fold") != i, F.col(c)).otherwise(0)).alias(f"{c}_{i}") for i in range(FOLDS + 1) for c in ("ordinary", "toxic")]
-    counts = marked.mapInArrow(_count_words, "word binary, fold int, ordinary long, toxic long, texts long")
+    once = marked.groupBy(F.xxhash64("text").alias("text"), "toxic").agg(F.min("id").alias("id"), F.max(F.octet_length("text")).alias("bytes")).select(
+        "id", "toxic", F.pmod("text", F.lit(FOLDS)).cast("int").alias("fold"), "bytes")
+    once = stored(once, "training_ids")
+    share = MAX_TRAINING_BYTES / max(once.agg(F.sum("bytes")).first()[0] or 0, MAX_TRAINING_BYTES)
+    once = once.where(F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(1_000_000)) < round(share * 1_000_000)).drop("bytes")
+    marked = docs.select("id", "text").join(F.broadcast(once), "id").select("text", "toxic", "fold")
+
+    counts = marked.mapInArrow(_count_words, "word long, cell int, n long, texts long")
+    inside = lambda i, toxic: (F.col("cell") % 2 == toxic) & (F.floor(F.col("cell") / 2) != i)
+    without = [F.sum(F.when(inside(i, toxic), F.col("n")).otherwise(0)).alias(f"{c}_{i}") for i in range(FOLDS + 1) for toxic, c in enumerate(("ordinary", "toxic"))]
     words = stored(counts.groupBy("word").agg(F.sum("texts").alias("texts"), *without), "word_counts")
     evidence, unseen = _evidence(words)
-    table = evidence.toArrow()  # the vocabulary of at most MAX_TRAINING_TEXTS texts
-    _, _, hashes = word_hashes(b" ".join(table["word"].to_pylist()) + b" ", WORD_BYTES)
+    table = evidence.toArrow()
+    hashes = table["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    hashes = hashes[order]
-    values = table["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS + 1)[order]
-    values = np.concatenate([values, np.array([unseen], np.float32)])
-    attested = np.append(table["texts"].to_numpy()[order] >= MIN_TEXTS, False)
+    hashes, attested = hashes[order], np.append(table["texts"].to_numpy()[order] >= MIN_TEXTS, False)
+    values = np.empty((len(order) + 1, FOLDS + 1), np.float32)
+    for i in range(FOLDS + 1):
+        values[:-1, i] = table[f"evidence_{i}"].to_numpy()[order]
+    values[-1] = unseen
+    del table
     known = docs.sparkSession.sparkContext.broadcast((hashes, values, attested))
 
     def measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

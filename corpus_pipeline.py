@@ -2,8 +2,8 @@
 
 Each stage works on everything that the one before it kept.  The first four return
 documents with all their columns; the last one returns token ids.  Document ids may be
-null or repeated: rows are told apart by a key of their own, the column ``_row``, which the
-first stage adds.
+null or repeated: rows are told apart by a key of their own, a column that the first stage
+adds under a free name and marks in its metadata.
 """
 
 from __future__ import annotations
@@ -14,69 +14,90 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortree.llm import bpe, decontamination, personal_data, queries, simhash, toxicity
-from cohortree.llm.storage import stored
+from cohortree.llm.storage import removed_afterwards, stored
 from cohortree.sources.tables import read_table
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique key per row.  It is written with the rows, so that it stays the same when they are read again."""
-    return docs if "_row" in docs.columns else stored(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed")
+MARK = {"corpus_row_key": True}
+#: Shared words that make a document contaminated, and what counts as a word there.
+WINDOW_WORDS, ITEM_WORD = 10, r"[^\x00-/:-@\[-`{-\x7F]+"
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("_row").alias("id"), "text")
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = "_" + name
+    return name
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a unique key per row, and the key's name.  It is written with the rows, so that it stays the same when they are read again."""
+    for field in docs.schema:
+        if field.metadata == MARK:
+            return docs, field.name
+    key = _free_name(docs, "_row")
+    return stored(docs.withColumn(key, F.monotonically_increasing_id().alias(key, metadata=MARK)), "keyed"), key
+
+
+def _texts(docs: DataFrame, key: str) -> DataFrame:
+    return docs.select(F.col(key).alias("id"), "text")
+
+
+def _without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose keys ``dropped`` lists."""
-    dropped = stored(dropped.select(F.col("id").alias("_row")), "dropped")
-    return docs.join(dropped, "_row", "left_anti").select(docs.columns)
+    dropped = stored(dropped.select(F.col("id").alias(key)), "dropped")
+    return docs.join(dropped, key, "left_anti").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the toxicity model, trained on two thirds of the labels, rejects."""
-    docs = _keyed(docs)
+    docs, key = _keyed(docs)
     labels = read_table(spark, sf_dir, "labels").where(queries.training_part("doc_id", 3)).select("doc_id", "toxic").distinct()
-    labels = docs.select("doc_id", F.col("_row").alias("id")).join(labels, "doc_id").select("id", "toxic")
-    scores = toxicity.train(_texts(docs), labels).score(_texts(docs))
-    return _without(docs, scores.where(F.col("score") >= queries.TOXIC_FROM))
+    labels = docs.select("doc_id", F.col(key).alias("id")).join(labels, "doc_id").select("id", "toxic")
+    scores = toxicity.train(_texts(docs, key), labels).score(_texts(docs, key))
+    return _without(docs, key, scores.where(F.col("score") >= queries.TOXIC_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: that with the smallest id, a null id only if there is no other."""
-    docs = _keyed(docs)
-    groups = stored(simhash.near_duplicates(_texts(docs), queries.SHINGLE_WORDS, queries.MAX_BITS).select("id", "component"), "groups")
+    docs, key = _keyed(docs)
+    groups = stored(simhash.near_duplicates(_texts(docs, key), queries.SHINGLE_WORDS, queries.MAX_BITS).select("id", "component"), "groups")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "id"))["id"]
-    kept = groups.join(docs.select("doc_id", F.col("_row").alias("id")), "id").groupBy("component").agg(first.alias("id"))
-    return _without(docs, groups.join(kept, "id", "left_anti"))
+    kept = groups.join(docs.select("doc_id", F.col(key).alias("id")), "id").groupBy("component").agg(first.alias("id"))
+    return _without(docs, key, groups.join(kept, "id", "left_anti"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share a window of ten words with a benchmark item."""
-    docs = _keyed(docs)
+    """Drop documents that share a window of ten words with a benchmark item.
+
+    Shorter items have no such window and drop nothing: a phrase of a few words also stands in clean texts.
+    """
+    docs, key = _keyed(docs)
     items = read_table(spark, sf_dir, "benchmark").select(F.col("item_id").alias("id"), "text")
-    return _without(docs, decontamination.contamination(_texts(docs), items).where("n_hit > 0"))
+    items = items.where(F.size(F.regexp_extract_all("text", F.lit(ITEM_WORD), F.lit(0))) >= WINDOW_WORDS)
+    return _without(docs, key, decontamination.contamination(_texts(docs, key), items, WINDOW_WORDS).where("n_hit > 0"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind, such as ``<EMAIL>``; ``n_chars`` follows the new text."""
-    docs = _keyed(docs)
-    found = personal_data.find_spans(_texts(docs)).where(F.size("spans") > 0)
-    found = stored(found.select(F.col("id").alias("_row"), F.col("spans").alias("_spans")), "spans")
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(personal_data.redact(F.col("text"), "_spans"))
-    redacted = docs.join(found, "_row", "left").withColumn("text", text)
+    docs, key = _keyed(docs)
+    found = personal_data.find_spans(_texts(docs, key)).where(F.size("spans") > 0)
+    spans = _free_name(docs, "_spans")
+    found = stored(found.select(F.col("id").alias(key), F.col("spans").alias(spans)), "spans")
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(personal_data.redact(F.col("text"), spans))
+    redacted = docs.join(found, key, "left").withColumn("text", text)
     if "n_chars" in docs.columns:
-        length = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))
+        length = F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(F.length("text"))
         redacted = redacted.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
-    return redacted.select(docs.columns)
+    return redacted.select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each text, and the text decoded from them: ``doc_id, n_tokens, ids, text``."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    docs = _keyed(docs)
-    decoded = bpe.decode(bpe.encode(_texts(docs), path), path)
-    return decoded.join(docs.select("doc_id", F.col("_row").alias("id")), "id").select("doc_id", "n_tokens", "ids", "text")
+    decoded = bpe.decode(bpe.encode(docs.select(F.col("doc_id").alias("id"), "text"), path), path)
+    return decoded.select(F.col("id").alias("doc_id"), "n_tokens", "ids", "text")
 
 
 STAGES = [
@@ -89,8 +110,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder; each result is written and read again."""
+    """Apply all stages to the documents of a data folder; each result is written and read again.
+
+    What a stage writes on its way is removed when its result is stored.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        with removed_afterwards(spark):
+            result = stage(spark, docs, sf_dir)
+            docs = stored(result, name, keep=True)
     return STAGES[-1][1](spark, docs, sf_dir)

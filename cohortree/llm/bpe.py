@@ -30,6 +30,8 @@ from cohortree.llm.vocabulary import byte_pieces, encoded, special_strings, toke
 MAX_COMMON_WORDS, MAX_COMMON_BYTES = 1_000_000, 64
 #: Words of the corpus for each group of rare words that is encoded together.
 WORDS_PER_BUCKET = 1_000_000
+#: Blocks that a task puts together, about.  They reach it in one batch.
+BLOCKS_PER_TASK = 24
 #: White space besides single blanks and line feeds, and all of it.
 OTHER_SPACE = "\t\x0b-\r\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACE = OTHER_SPACE + " \n"
@@ -227,7 +229,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         _blocks(lambda: known.value, specials, max(8, words // WORDS_PER_BUCKET)),
         f"block long, ids array<{id_type}>, counts array<long>, numbers binary, rare array<struct<bucket:long,words:binary>>"), "blocks")
     rare = blocks.select("block", F.inline("rare")).repartition("bucket").mapInArrow(_encode_rare(text), "block long, bucket long, found binary")
-    rare = rare.groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "found"))).alias("rare"))
+    tasks = blocks.count() // BLOCKS_PER_TASK + 1
+    rare = rare.repartition(tasks, "block").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "found"))).alias("rare"))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,7 +241,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 lengths = pc.divide(pc.binary_length(out), 4).cast(pa.int64())
                 yield pa.RecordBatch.from_arrays([ids.values, lengths, out], names=["id", "n_tokens", "ids"])
 
-    joined = blocks.select("block", "ids", "counts", "numbers").join(rare, "block", "left")
+    joined = blocks.select("block", "ids", "counts", "numbers").repartition(tasks, "block").join(rare, "block", "left")
     return joined.select("ids", "counts", "numbers", "rare").mapInArrow(assemble, f"id {id_type}, n_tokens long, ids binary")
 
 

@@ -188,9 +188,11 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             yield pa.RecordBatch.from_arrays([pa.array(np.column_stack(sums).tolist(), pa.list_(pa.float64())), batch.column(1)], names=["sums", "toxic"])
 
     sample = marked.mapInArrow(measures, "sums array<double>, toxic int").toArrow()  # a few numbers per training text
-    toxic, sums = sample["toxic"].to_numpy(), np.array(sample["sums"].to_pylist()).reshape(-1, len(CUTOFFS) + 1)
+    known.destroy()
+    own = values[:, FOLDS].copy()
+    del values
+    toxic, sums = sample["toxic"].to_numpy(), sample["sums"].combine_chunks().flatten().to_numpy().reshape(-1, len(CUTOFFS) + 1)
     x = [_measures(sums[:, 0], column) for column in sums.T[1:]]
     curves = [fit_curve(one, toxic) for one in x]
     best = min(range(len(CUTOFFS)), key=lambda i: _log_loss(x[i], toxic, curves[i])) if len(toxic) else 0
-    own = values[:, FOLDS]
     return ToxicityModel(hashes, own, np.where(attested & (own > CUTOFFS[best]), own, 0), curves[best])

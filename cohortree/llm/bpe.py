@@ -86,7 +86,8 @@ def _repeated_words(specials: list[str]):
 
 
 def _ids(text: str, words: list[str]) -> list[bytes]:
-    return [np.array(x, "<u4").tobytes() for x in encoded(text, words)]
+    """Ids of each word.  The tokenizer's own results are large, so they are taken a few thousand at a time."""
+    return [np.array(x, "<u4").tobytes() for i in range(0, len(words), 4096) for x in encoded(text, words[i:i + 4096])]
 
 
 def _hashes(words: pa.StringArray) -> np.ndarray:
@@ -200,12 +201,12 @@ def _blocks(table: Callable[[], WordTable], specials: list[str], buckets: int):
 
 
 def _encode_rare(text: str):
-    """Replace lists of words by lists of ids.  Each distinct word is encoded once, unless a task has very many."""
+    """Replace lists of words by lists of ids.  Each distinct word is encoded once, unless a task has over 250,000."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of: dict[bytes, bytes] = {}
-        for batch in by_size(batches, 2, 200_000):
+        for batch in by_size(batches, 2, 50_000):
             lists = [_unpacked_list(x).to_numpy(zero_copy_only=False) for x in batch.column(2).to_pylist()]
-            if len(ids_of) > 500_000:
+            if len(ids_of) > 250_000:
                 ids_of.clear()
             new = list({w for words in lists for w in words} - ids_of.keys())
             ids_of.update(zip(new, _ids(text, [w.decode() for w in new]), strict=True))

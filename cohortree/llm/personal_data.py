@@ -60,6 +60,7 @@ LAST_PLACE = (1 << 31) - 1
 LARGER = lambda a, b: F.greatest(a, b)
 #: Numbers that are merged one by one, and characters in a block of text.
 RUN, BLOCK_CHARS = 128, 1024
+CANDIDATES = f"array<struct<span:{SPAN[6:-1]},before:string,after:string>>"
 VOTES = ("format_vote", "list_vote", "words_vote", "edges_vote")
 FEATURES = ("is_email", "is_ip", "is_card", "is_phone", "strict", "separated", "own_word", "named", "near_things")
 MIN_PROBABILITY = 0.9
@@ -147,24 +148,20 @@ def _by_kind(kind: Column, values: dict[str, Column]) -> Column:
     return reduce(lambda rest, i: F.when(kind == i, values[KINDS[i]]).otherwise(rest), range(len(KINDS)), F.lit(False))
 
 
-def _judged(candidates: DataFrame) -> DataFrame:
-    """Add the labelers' votes (1 for, -1 against, 0 none) and the classifier's features."""
-    found, kind = F.col("span.found"), F.col("span.kind")
+def _judged(candidate: Column, standard: Column) -> dict[str, Column]:
+    """The labelers' votes on a candidate (1 for, -1 against, 0 none) and the classifier's features."""
+    found, kind, before, after = candidate["span"]["found"], candidate["span"]["kind"], candidate["before"], candidate["after"]
     digits = F.regexp_replace(found, "[^0-9]", "")
     right_format = {
         "email": found.rlike(r"[.\])] ?[A-Za-z]{2,24}$"), "ip": F.lit(True),
         "card": F.call_function("luhn_check", digits), "phone": F.length(digits).between(9, 15)}
     listed = {k: F.when(F.lit(k == "card"), digits).otherwise(found).rlike(KNOWN[k]) for k in KINDS}
-    own_word = F.col("before").rlike(r"(?:^|[\s(,;:<\[])$") & F.col("after").rlike(r"^(?:$|[\s),;:.!?>\]])")
-    named, things = F.col("before").rlike(ABOUT_PEOPLE), F.col("before").rlike(ABOUT_THINGS)
+    own_word = before.rlike(r"(?:^|[\s(,;:<\[])$") & after.rlike(r"^(?:$|[\s),;:.!?>\]])")
+    named, things = before.rlike(ABOUT_PEOPLE), before.rlike(ABOUT_THINGS)
     vote = lambda condition: F.when(condition, 1).otherwise(-1)
-    as_number = {
-        **{f"is_{k}": kind == i for i, k in enumerate(KINDS)},
-        "strict": F.col("standard"), "separated": found.rlike("[ ()-]"), "own_word": own_word, "named": named, "near_things": things}
-    return candidates.select(
-        "*", vote(_by_kind(kind, right_format)).alias("format_vote"), vote(_by_kind(kind, listed)).alias("list_vote"),
-        F.when(named, 1).when(things, -1).otherwise(0).alias("words_vote"), vote(own_word).alias("edges_vote"),
-        *[value.cast("double").alias(name) for name, value in as_number.items()])
+    votes = (vote(_by_kind(kind, right_format)), vote(_by_kind(kind, listed)), F.when(named, 1).when(things, -1).otherwise(0), vote(own_word))
+    features = (*[kind == i for i in range(len(KINDS))], standard, found.rlike("[ ()-]"), own_word, named, things)
+    return dict(zip(VOTES, votes, strict=True)) | {name: x.cast("double") for name, x in zip(FEATURES, features, strict=True)}
 
 
 def label_probabilities(counts: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
@@ -191,8 +188,8 @@ def label_probabilities(counts: dict[tuple[int, ...], int], rounds: int = 50) ->
     return result
 
 
-def _classifier(judged: DataFrame) -> Column | None:
-    """A span's probability as an expression of its features, trained on the labelers' combined opinion."""
+def _classifier(judged: DataFrame) -> list[float] | None:
+    """Weights of the features and, last, the offset, trained on the labelers' combined opinion; None without candidates."""
     patterns = judged.groupBy(*VOTES, *FEATURES).count()
     counts = {tuple(r[:4]): r[4] for r in patterns.groupBy(*VOTES).agg(F.sum("count")).collect()}
     if not counts:
@@ -204,8 +201,37 @@ def _classifier(judged: DataFrame) -> Column | None:
         F.struct(F.lit(0.0).alias("truth"), (F.col("count") * (1 - F.col("p"))).alias("weight")))).alias("row")).select(*FEATURES, "row.*")
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(stored(weighted.coalesce(1), "opinions"))
     model = LogisticRegression(labelCol="truth", weightCol="weight", regParam=0.001, maxIter=30).fit(rows)
-    total = sum((F.col(c) * float(w) for c, w in zip(FEATURES, model.coefficients, strict=True)), F.lit(float(model.intercept)))
-    return 1 / (1 + F.exp(-total))
+    return [*map(float, model.coefficients), float(model.intercept)]
+
+
+def _candidates(text: Column) -> Column:
+    """``standard`` spans of a text, and these (``sure``) and the loose ones (``open``) in their context."""
+    def in_context(spans: Column) -> Column:
+        return F.when(F.size(spans) > 0, _let(_blocks(text), lambda blocks: F.transform(spans, lambda s: F.struct(
+            s.alias("span"), _cut(blocks, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)), s["start"]).alias("before"), _cut(blocks, s["end"], s["end"] + 1).alias("after")))))
+
+    return _let(standard_spans(text), lambda standard: _let(_loose_spans(text, standard), lambda loose: F.struct(
+        standard.alias("standard"), in_context(standard).alias("sure"), in_context(loose).alias("open"))))
+
+
+def _all_spans(found: Column, weights: list[float] | None) -> Column:
+    """The standard spans and those loose ones that the classifier takes for personal data."""
+    if weights is None:
+        return found["standard"]
+
+    def likely(candidate: Column) -> Column:
+        features = _judged(candidate, F.lit(False))
+        return sum((features[c] * w for c, w in zip(FEATURES, weights, strict=False)), F.lit(weights[-1])) >= math.log(MIN_PROBABILITY / (1 - MIN_PROBABILITY))
+
+    added = F.transform(F.filter(F.coalesce(found["open"], F.array().cast(CANDIDATES)), likely), lambda c: c["span"])
+    return F.when(F.size(added) > 0, F.array_sort(F.concat(found["standard"], added))).otherwise(found["standard"])
+
+
+def _trained(found: DataFrame) -> list[float] | None:
+    """The classifier's weights, learned from the candidates of all rows."""
+    candidates = found.select(F.lit(True).alias("standard"), F.explode("found.sure").alias("candidate")).union(
+        found.select(F.lit(False), F.explode("found.open")))
+    return _classifier(candidates.select(*[x.alias(name) for name, x in _judged(F.col("candidate"), F.col("standard")).items()]))
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
@@ -213,25 +239,21 @@ def find_spans(docs: DataFrame) -> DataFrame:
 
     Both are arrays of ``start, kind, end, found`` by start and kind: ``kind`` numbers
     ``KINDS``, places count code points and ``end`` is exclusive.  ``spans`` holds the standard ones and
-    those that the classifier adds.  ``id`` must identify rows.
+    those that the classifier adds.  ``id`` is only handed on: it can be null or repeated.
     """
-    text = F.coalesce("text", F.lit(""))
+    found = stored(docs.select("id", _candidates(F.coalesce("text", F.lit(""))).alias("found")), "candidates")
+    return found.select("id", "found.standard", _all_spans(F.col("found"), _trained(found)).alias("spans"))
 
-    def in_context(spans: str) -> Column:
-        return F.when(F.size(spans) > 0, _let(_blocks(text), lambda blocks: F.transform(spans, lambda s: F.struct(
-            s.alias("span"), _cut(blocks, F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0)), s["start"]).alias("before"), _cut(blocks, s["end"], s["end"] + 1).alias("after")))))
 
-    found = docs.select("id", "text", standard_spans(text).alias("standard")).withColumn("loose", _loose_spans(text, F.col("standard")))
-    found = stored(found.select(
-        "id", "standard", in_context("standard").alias("sure"), in_context("loose").alias("open")), "candidates")
-    candidates = found.select("id", F.lit(True).alias("standard"), F.inline("sure")).union(
-        found.select("id", F.lit(False).alias("standard"), F.inline("open")))
-    judged = _judged(candidates)
-    probability = _classifier(judged)
-    added = judged.where(~F.col("standard") & ((probability if probability is not None else F.lit(0.0)) >= MIN_PROBABILITY))
-    added = added.groupBy("id").agg(F.collect_list("span").alias("added"))
-    return found.select("id", "standard").join(added, "id", "left").select(
-        "id", "standard", F.array_sort(F.concat("standard", F.coalesce("added", F.array().cast(SPAN)))).alias("spans"))
+def redacted(docs: DataFrame) -> Column:
+    """``text`` of ``docs`` without its personal data, null where there is none.
+
+    The classifier learns from all rows.  Texts are then searched again where they are, which is cheaper than
+    bringing them together with the spans found before.
+    """
+    text = F.coalesce("text", F.lit(""))
+    weights = _trained(stored(docs.select(_candidates(text).alias("found")), "candidates"))
+    return _let(_let(_candidates(text), lambda found: _all_spans(found, weights)), lambda spans: F.when(F.size(spans) > 0, redact(text, spans)))
 
 
 def redact(text: Column, spans: Column | str) -> Column:

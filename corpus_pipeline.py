@@ -81,16 +81,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind, such as ``<EMAIL>``; ``n_chars`` follows the new text."""
-    docs, key = _keyed(docs)
-    found = personal_data.find_spans(_texts(docs, key)).where(F.size("spans") > 0)
-    spans = _free_name(docs, "_spans")
-    found = stored(found.select(F.col("id").alias(key), F.col("spans").alias(spans)), "spans")
-    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(personal_data.redact(F.col("text"), spans))
-    redacted = docs.join(found, key, "left").withColumn("text", text)
+    clean = _free_name(docs, "_clean")
+    found = docs.withColumn(clean, personal_data.redacted(docs))
+    changed = {"text": F.coalesce(clean, "text")}
     if "n_chars" in docs.columns:
-        length = F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(F.length("text"))
-        redacted = redacted.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
-    return redacted.select(*docs.columns)
+        changed["n_chars"] = F.coalesce(F.length(clean), "n_chars").cast(docs.schema["n_chars"].dataType)
+    return found.withColumns(changed).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

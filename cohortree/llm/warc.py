@@ -33,6 +33,7 @@ RECORD_SCHEMA = ("path string, start long, length long, record_type string, reco
                  "target_uri string, payload_digest string, payload_bytes long, payload binary, problem string")
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
+MAX_HEADER_BYTES = 1_000_000
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -85,7 +86,7 @@ def _record_at(data: bytes, start: int) -> tuple[dict, int] | str:
     """The record that starts at ``start`` and its end, or why there is none."""
     if not VERSION.match(data, start):
         return "no version line"
-    head_end = data.find(b"\r\n\r\n", start)
+    head_end = data.find(b"\r\n\r\n", start, start + MAX_HEADER_BYTES)
     if head_end < 0:
         return "unfinished header"
     fields = {}
@@ -112,8 +113,8 @@ def _record_at(data: bytes, start: int) -> tuple[dict, int] | str:
     }, end + 4
 
 
-def _member_at(data: bytes, start: int) -> tuple[dict, int] | str:
-    """The record in the gzip member that starts at ``start`` and the member's end, or why there is none."""
+def _member_at(data: bytes, start: int) -> tuple[bytes, int] | str:
+    """The content of the gzip member that starts at ``start`` and the member's end, or why there is none."""
     unpack, plain, position = zlib.decompressobj(31), [], start
     try:
         while not unpack.eof and position < len(data):
@@ -121,31 +122,46 @@ def _member_at(data: bytes, start: int) -> tuple[dict, int] | str:
             position = min(position + 65_536, len(data))
     except zlib.error:
         return "bad gzip member"
-    if not unpack.eof:
-        return "unfinished gzip member"
-    found = _record_at(b"".join(plain), 0)
-    return found if isinstance(found, str) else (found[0], position - len(unpack.unused_data))
+    return (b"".join(plain), position - len(unpack.unused_data)) if unpack.eof else "unfinished gzip member"
+
+
+def _rows_at(data: bytes, start: int) -> tuple[list[dict], int] | str:
+    """What stands at ``start``, one record or all rows of a gzip member, and its end."""
+    if not data.startswith(MEMBER, start):
+        found = _record_at(data, start)
+        return found if isinstance(found, str) else ([found[0] | {"start": start, "length": found[1] - start, "problem": None}], found[1])
+    found = _member_at(data, start)
+    if isinstance(found, str):
+        return found
+    # Places count compressed bytes: all rows begin with their member, and the first one stands for its length.
+    return [row | {"start": start, "length": 0 if i else found[1] - start} for i, row in enumerate(salvage(found[0]))], found[1]
 
 
 def salvage(data: bytes) -> Iterator[dict]:
     """All valid records of one archive with their place in it, and a row with ``problem`` for each gap."""
+    line = member = -1  # the next version line and gzip member, each searched for once
+
+    def next_start(position: int) -> int:
+        nonlocal line, member
+        if line <= position:
+            found = VERSION.search(data, position + 1)
+            line = found.start() if found else len(data)
+        if member <= position:
+            found = data.find(MEMBER, position + 1)
+            member = found if found >= 0 else len(data)
+        return min(line, member)
+
     position = 0
     while position < len(data):
-        packed = data.startswith(MEMBER, position)
-        found = (_member_at if packed else _record_at)(data, position)
+        found, gap = _rows_at(data, position), position
+        problem = found
+        while isinstance(found, str) and (position := next_start(position)) < len(data):
+            found = _rows_at(data, position)
+        if position > gap:
+            yield {"start": gap, "length": position - gap, "problem": problem}
         if not isinstance(found, str):
-            yield found[0] | {"start": position, "length": found[1] - position, "problem": None}
+            yield from found[0]
             position = found[1]
-            continue
-        gap, problem = position, found
-        while isinstance(found, str):
-            line, member = VERSION.search(data, position + 1), data.find(MEMBER, position + 1)
-            starts = [x for x in (line.start() if line else -1, member) if x >= 0]
-            position = min(starts, default=len(data))
-            if not starts:
-                break
-            found = (_member_at if position == member else _record_at)(data, position)
-        yield {"start": gap, "length": position - gap, "problem": problem}
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -143,3 +144,20 @@ def test_salvage_skips_damage_and_logs_gaps(pack):
     assert gaps == [(0, 5), (5 + len(one), len(two) - 30), (len(data) - 40, 40)]
     assert sum(r["length"] for r in rows) == len(data)
     assert list(warc.salvage(b"")) == []
+
+
+def test_every_record_of_a_gzip_member_is_read():
+    # A made-up archive compressed as a whole, with noise between its records.
+    data = gzip.compress(_record(1) + _record(2) + b"noise" + _record(3), mtime=0)
+    rows = list(warc.salvage(data + data))
+    assert [r.get("record_id") for r in rows] == ["<1>", "<2>", None, "<3>"] * 2
+    assert [bool(r["problem"]) for r in rows] == [False, False, True, False] * 2
+    assert sum(r["length"] for r in rows) == 2 * len(data)
+
+
+def test_long_damaged_archives_take_linear_time():
+    # Made-up records whose lengths do not fit.
+    bad = _record(1).replace(b"Content-Length: 4", b"Content-Length: 5") * 60_000
+    start = time.monotonic()
+    rows = list(warc.salvage(bad + _record(2)))
+    assert [r.get("record_id") for r in rows] == [None, "<2>"] and time.monotonic() - start < 10

@@ -72,7 +72,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages to web archives, read the archives back and report each page's record."""
     path = f"{shared_dir(spark)}/archives-{os.urandom(16).hex()}"
     warc.write_archives(read_table(spark, data_dir, "pages"), path)
-    page = lambda c: F.regexp_extract(c, r"page:(-?[0-9]+)>$", 1).cast("long")
+    page = lambda c: F.nullif(F.regexp_extract(c, r"page:(-?[0-9]+)>$", 1), F.lit("")).cast("long")
     damage = F.raise_error(F.concat(F.lit("damaged archive "), F.col("path"), F.lit(": "), F.col("problem"))).cast("boolean")
     return warc.read_archives(spark, path).where(F.when(F.col("problem").isNull(), True).otherwise(damage)).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

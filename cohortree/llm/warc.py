@@ -34,6 +34,8 @@ RECORD_SCHEMA = ("path string, start long, length long, record_type string, reco
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
 MAX_HEADER_BYTES = 1_000_000
+#: Largest payload and records per file of each size class, so that the payloads of a file stay within 256 MB.  Longer ones get a file each.
+SIZE_CLASSES = [(1 << 16, 4096), (1 << 20, 256), (1 << 24, 16), (1 << 28, 1)]
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -58,18 +60,22 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     A null ``html`` is an empty payload.  A null ``url`` leaves the target out;
     control characters in it are percent-encoded.  Rows that repeat a page id with an
-    equal payload give a response each.  Other columns are ignored.
+    equal payload give a response each.  A row without a page id gets a random record
+    id; it refers to the page with its payload if there is one.  Other columns are ignored.
+
+    Pages of similar size share files, which keeps every file small enough to be read whole.
     """
     html = F.coalesce("html", F.lit(""))
     url = F.coalesce(F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20"), F.lit("\r\n")), F.lit(""))
     shared = shared_payloads(pages)
     rows = pages.select("page_id", url.alias("url"), html.alias("html"), F.sha1(F.encode(html, "UTF-8")).alias("sha1"))
     first = F.coalesce("response_id", "page_id")
-    revisit = first != F.col("page_id")
+    revisit = ~first.eqNullSafe(F.col("page_id"))
+    own_id = F.coalesce(F.concat(F.lit("page:"), F.col("page_id").cast("string")), F.concat(F.lit("uuid:"), F.uuid()))
     head = F.lit(HTTP_HEAD)
     record = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"), F.lit(">\r\n"), F.col("url"),
+        F.lit("\r\nWARC-Record-ID: <urn:"), own_id, F.lit(">\r\n"), F.col("url"),
         F.when(revisit, F.concat(
             F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\nWARC-Refers-To: <urn:page:"),
             first.cast("string"), F.lit(">\r\n"))).otherwise(""),
@@ -79,7 +85,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
         (F.octet_length(head) + F.when(revisit, 0).otherwise(F.octet_length("html"))).cast("string"), F.lit(END),
         head, F.when(revisit, "").otherwise(F.col("html")),
     )
-    rows.join(shared, "sha1", "left").select(record.alias("value")).write.options(lineSep=END, maxRecordsPerFile=5000).text(path)
+    size_class = sum((F.octet_length("html") > largest).cast("int") for largest, _ in SIZE_CLASSES[:-1])
+    found = [r[0] for r in rows.select(size_class).distinct().collect()]  # one number per class
+    for at, i in enumerate(found or [0]):
+        part = rows.where(size_class == i) if len(found) > 1 else rows
+        records = part.join(shared, "sha1", "left").select(record.alias("value"))
+        records.write.mode("append" if at else "error").options(lineSep=END, maxRecordsPerFile=SIZE_CLASSES[i][1]).text(path)
 
 
 def _record_at(data: bytes, start: int) -> tuple[dict, int] | str:

@@ -9,6 +9,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortree.llm import bpe, decontamination, sharding, token_counts, vocabulary, warc
 
@@ -161,3 +162,17 @@ def test_long_damaged_archives_take_linear_time():
     start = time.monotonic()
     rows = list(warc.salvage(bad + _record(2)))
     assert [r.get("record_id") for r in rows] == [None, "<2>"] and time.monotonic() - start < 10
+
+
+def test_archive_files_are_cut_by_bytes_and_pages_without_id_are_kept(spark, tmp_path):
+    # Made-up pages: many short ones, some of 3 MB, and three without an id, one of which repeats page 1.
+    pages = spark.range(40).select(F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"), F.when(
+        F.col("id") < 20, F.concat(F.lit("short "), "id")).otherwise(F.repeat(F.format_string("%03d", "id"), 1_000_000)).alias("html"))
+    odd = spark.createDataFrame([(None, None, "short 1"), (None, None, "alone"), (None, None, None)], "page_id long, url string, html string")
+    folder = tmp_path / "archive"
+    warc.write_archives(pages.union(odd).coalesce(1), str(folder))
+    assert len(sizes := [f.stat().st_size for f in folder.glob("part-*")]) == 3 and max(sizes) < 50_000_000
+    rows = warc.read_archives(spark, str(folder)).drop("payload").collect()
+    assert len(rows) == 43 and not any(r["problem"] for r in rows) and len({r["record_id"] for r in rows}) == 43
+    without = sorted((r["payload_bytes"], r["record_type"], r["refers_to"]) for r in rows if "uuid" in r["record_id"])
+    assert without == [(0, "response", None), (5, "response", None), (7, "revisit", "<urn:page:1>")]

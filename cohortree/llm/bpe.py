@@ -63,6 +63,15 @@ def split_texts(texts: pa.StringArray, specials: list[str]) -> pa.ListArray:
     return pa.concat_arrays([words, others]).take(pa.array(np.argsort(order)))
 
 
+def _memory_returned(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run``, after which the worker gives unused memory back: its next task may load the lookup table."""
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+    return tidy
+
+
 def _repeated_words(specials: list[str]):
     """Count words in a task.  Those it meets only once are left out: no frequent word is alone everywhere."""
     def total(parts: list[pa.Table]) -> pa.Table:
@@ -72,15 +81,16 @@ def _repeated_words(specials: list[str]):
         return table.filter(pc.and_(pc.greater(table["n"], 1), pc.less_equal(pc.binary_length(table["word"]), MAX_COMMON_BYTES))).to_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [pa.table({"word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})]
+        parts, merged = [pa.table({"word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})], 0
         for batch in by_size(batches, 0):
             words, n = pc.value_counts(split_texts(batch.column(0), specials).flatten()).flatten()
             parts.append(pa.table({"word": words, "n": n}))
-            if sum(p.num_rows for p in parts) > 2_000_000:
+            if sum(p.num_rows for p in parts) > merged + 400_000:
                 parts = [total(parts)]
-                if parts[0].num_rows > 1_000_000:
+                merged = parts[0].num_rows
+                if merged > 1_000_000:
                     yield from kept(parts[0])
-                    parts = [parts[0].slice(0, 0)]
+                    parts, merged = [parts[0].schema.empty_table()], 0
         yield from kept(total(parts))
     return count
 
@@ -124,7 +134,7 @@ def _frequency_step() -> Column:
 
 def _common_words(docs: DataFrame, text: str, specials: list[str]) -> tuple[WordTable, int]:
     """The most frequent words, at most ``MAX_COMMON_WORDS``, and how many words the corpus has, repeats included."""
-    words = docs.select("text").mapInArrow(_repeated_words(specials), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = docs.select("text").mapInArrow(_memory_returned(_repeated_words(specials)), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = stored(words, "frequent_words")
     steps = words.groupBy(_frequency_step().alias("step")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect()  # 8 * 63 rows at most
     total, least = 0, 8 * 64
@@ -138,7 +148,7 @@ def _common_words(docs: DataFrame, text: str, specials: list[str]) -> tuple[Word
         for batch in by_size(batches, 0):
             yield batch.append_column("ids", pa.array(_ids(text, batch.column(0).to_pylist()), pa.binary()))
 
-    chosen = words.where(_frequency_step() >= least).mapInArrow(encode, "word string, n long, ids binary")
+    chosen = words.where(_frequency_step() >= least).mapInArrow(_memory_returned(encode), "word string, n long, ids binary")
     chosen = chosen.toArrow().sort_by([("n", "descending"), ("word", "ascending")]).combine_chunks()
     column = lambda name, kind: pa.concat_arrays([pa.array([], kind), *chosen[name].chunks])
     return WordTable(column("word", pa.string()), column("ids", pa.binary())), sum(r["n"] for r in steps)
@@ -227,9 +237,9 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     table, words = _common_words(docs, text, specials)
     known = docs.sparkSession.sparkContext.broadcast(table)
     blocks = stored(docs.select("id", "text").mapInArrow(
-        _blocks(lambda: known.value, specials, max(8, words // WORDS_PER_BUCKET)),
+        _memory_returned(_blocks(lambda: known.value, specials, max(8, words // WORDS_PER_BUCKET))),
         f"block long, ids array<{id_type}>, counts array<long>, numbers binary, rare array<struct<bucket:long,words:binary>>"), "blocks")
-    rare = blocks.select("block", F.inline("rare")).repartition("bucket").mapInArrow(_encode_rare(text), "block long, bucket long, found binary")
+    rare = blocks.select("block", F.inline("rare")).repartition("bucket").mapInArrow(_memory_returned(_encode_rare(text)), "block long, bucket long, found binary")
     tasks = blocks.count() // BLOCKS_PER_TASK + 1
     rare = rare.repartition(tasks, "block").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "found"))).alias("rare"))
 

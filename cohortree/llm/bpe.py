@@ -28,8 +28,9 @@ from cohortree.llm.vocabulary import byte_pieces, encoded, special_strings, toke
 
 #: Words in the lookup table at most, and the longest word it takes: about 60 MB in a worker.
 MAX_COMMON_WORDS, MAX_COMMON_BYTES = 1_000_000, 64
-#: Words of the corpus for each group of rare words that is encoded together.
-WORDS_PER_BUCKET = 1_000_000
+#: Words of the corpus for each group of rare words that is encoded together.  Small groups would make short lists, which compress badly.
+WORDS_PER_BUCKET = 8_000_000
+COMPRESSION_LEVEL = 9
 #: Blocks that a task puts together, about.  They reach it in one batch.
 BLOCKS_PER_TASK = 24
 #: White space besides single blanks and line feeds, and all of it.
@@ -156,7 +157,7 @@ def _common_words(docs: DataFrame, text: str, specials: list[str]) -> tuple[Word
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Word numbers, compressed: first all lowest bytes, then all second bytes and so on."""
-    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), COMPRESSION_LEVEL)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
@@ -164,7 +165,7 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def _packed_list(items: list[bytes]) -> bytes:
-    return zstandard.compress(np.array([len(items), *map(len, items)], "<u4").tobytes() + b"".join(items))
+    return zstandard.compress(np.array([len(items), *map(len, items)], "<u4").tobytes() + b"".join(items), COMPRESSION_LEVEL)
 
 
 def _binary_array(ends: np.ndarray, data: pa.Buffer) -> pa.BinaryArray:
@@ -194,6 +195,7 @@ def _blocks(table: Callable[[], WordTable], specials: list[str], buckets: int):
             words = lists.flatten().dictionary_encode()
             numbers = known.find(words.dictionary)
             rare = np.flatnonzero(numbers == len(known.words))
+            rare = rare[pc.sort_indices(words.dictionary.take(pa.array(rare))).to_numpy()]
             spelled = words.dictionary.take(pa.array(rare)).cast(pa.binary()).to_numpy(zero_copy_only=False)
             own = np.array([zlib.crc32(w) % buckets for w in spelled], np.int64)
             order = np.argsort(own, kind="stable")

@@ -1,16 +1,19 @@
 """Scores of texts under a hashed maximum-entropy language model.
 
-Every word is a leaf of a binary tree, in which frequent words sit near the root.  The
-model predicts a word by the turns on the way to it.  Each turn is a softmax over the two
+Words are sorted by frequency into classes of up to 16 classes, down to single words.  The
+model predicts a word by the choices on the way to it.  Each choice is a softmax over the
 branches, which starts from their shares of the training text and adds weights for the
 previous word, the previous two words and two words further back.  So the words before it
 decide about each single word, at a cost that grows with the logarithm of the vocabulary.
-The weights of all pairs of context and turn lie in one table, found by hash; it grows
-with the training text.
-
-Weights are trained by distributed gradient updates.  In each round every task
-moves the current weights over its own texts, and the changes are averaged.  Words are
-known by 64-bit hashes, so all work on tokens is done on numpy arrays.
+The weights for a context and a choice are one row of a table, found by hash.  Each class has
+rows in proportion to its share of the text.
+
+Weights are trained in rounds, in which tasks add up what they see in their own texts.  A
+context's weights are those that alone would give its observed counts.  As contexts overlap,
+the weights are scaled down, by factors for each kind of context and its frequency.  Newton
+steps on the likelihood of texts not counted so far find these factors.  All of this is sums
+over texts, so it does not matter how they are dealt to tasks.  Words are known by 64-bit
+hashes, so all work on tokens is done on numpy arrays.
 """
 
 from __future__ import annotations
@@ -28,9 +31,14 @@ from cohortree.llm.batches import by_size
 from cohortree.llm.storage import stored
 from cohortree.llm.words import word_hashes
 
-#: The weight table has at least four places for a training token; the bounds are powers of two, the upper one 64 MB in a worker.
+#: Branches of a class, kinds of contexts, and frequencies of contexts (powers of two) that are told apart.
+WIDTH, CONTEXTS, POWERS = 16, 4, 16
+#: Beside one row for each class, the weight table has at least four weights for a training token; the bounds are powers of two.
 LEAST_WEIGHTS, MOST_WEIGHTS = 12, 24
-ROUNDS, STEP_TOKENS, RATE = 2, 4096, 0.1
+#: Tokens taken at a time, and how many tokens' worth of plain shares each context's counts are smoothed with.
+STEP_TOKENS, SMOOTHING = 4096, 32
+#: The last texts of these 32 parts fit the factors before they are counted: one part for each Newton step.
+PARTS, FITTED = 32, 2
 #: Word counts that every task gets at most (16 bytes each); the others are joined by shuffle.
 MAX_COMMON_WORDS = 1_000_000
 #: Hash buckets for the words beyond those at most.  Words in one bucket share a leaf by their counts.
@@ -56,11 +64,13 @@ class Words(NamedTuple):
 
 
 class Tree(NamedTuple):
-    """For each node its parent and whether it is the right branch; for each turn the log odds of the right one.  The root is last."""
+    """Classes of words; the first is the root.  ``parent`` and ``branch`` are given for all leaves and then all classes, the rest for classes."""
 
     parent: np.ndarray
-    right: np.ndarray
-    odds: np.ndarray
+    branch: np.ndarray
+    shares: np.ndarray
+    first_row: np.ndarray
+    rows: np.ndarray
 
 
 def tokens_of(texts: list[bytes]) -> Tokens:
@@ -72,24 +82,29 @@ def tokens_of(texts: list[bytes]) -> Tokens:
     return Tokens(np.insert(hashes, np.cumsum(counts), END), np.repeat(np.arange(len(texts)), counts + 1))
 
 
-def word_tree(mass: np.ndarray) -> Tree:
-    """Huffman tree over leaves of the given masses."""
-    leaves, n = np.argsort(mass, kind="stable").tolist(), len(mass)
-    total, parent, right = [*mass.tolist(), *[0.0] * (n - 1)], np.zeros(2 * n - 1, np.int32), np.zeros(2 * n - 1, bool)
-    odds, leaf, inner = np.zeros(2 * n - 1, np.float32), 0, n
-    for node in range(n, 2 * n - 1):
-        pair = []
-        for _ in range(2):  # the lightest node left is the next leaf or the oldest inner node
-            if leaf < n and (inner == node or total[leaves[leaf]] <= total[inner]):
-                pair.append(leaves[leaf])
-                leaf += 1
-            else:
-                pair.append(inner)
-                inner += 1
-        parent[pair], right[pair[1]] = node, True
-        total[node] = total[pair[0]] + total[pair[1]]
-        odds[node] = np.log(total[pair[1]] / total[pair[0]])
-    return Tree(parent, right, odds)
+def word_tree(mass: np.ndarray, rows: int = 16) -> Tree:
+    """Tree over leaves of the given masses.  Classes get a row of weights each and their shares of ``rows`` more."""
+    order, n, step = np.argsort(-mass, kind="stable"), len(mass), np.arange(1, WIDTH)
+    below = np.concatenate([[0.0], np.cumsum(mass[order])])
+    parent, branch = [np.zeros(n, np.int32), np.zeros(1, np.int32)], [np.zeros(n, np.int8), np.zeros(1, np.int8)]
+    shares, totals, classes, start, end = [], [], 0, np.array([0]), np.array([n])
+    while len(start):  # all classes of one level, as ranges of the sorted leaves
+        total, s, e = below[end] - below[start], start[:, None], end[:, None]
+        cut = np.searchsorted(below, below[s] + total[:, None] * step / WIDTH)  # equal masses, but no empty branch
+        cut = np.maximum(np.minimum(np.maximum.accumulate(cut - step, axis=1) + step, e - WIDTH + step), s + step)
+        cut = np.where(e - s > WIDTH ** 2, cut, np.minimum(s + step * np.where(e - s > WIDTH, WIDTH, 1), e))
+        low, high = np.hstack([s, cut]), np.hstack([cut, e])
+        shares.append(np.log(np.maximum((below[high] - below[low]) / total[:, None], 1e-30)).astype(np.float32))
+        totals.append(total)
+        of, at = np.nonzero(high - low == 1)
+        parent[0][order[low[of, at]]], branch[0][order[low[of, at]]] = classes + of, at
+        of, at = np.nonzero(high - low > 1)
+        parent.append((classes + of).astype(np.int32))
+        branch.append(at.astype(np.int8))
+        classes, start, end = classes + len(start), low[of, at], high[of, at]
+    total = np.concatenate(totals)
+    size = 1 + (total / total.sum() * rows).astype(np.int64)
+    return Tree(np.concatenate(parent), np.concatenate(branch), np.concatenate(shares), np.cumsum(size) - size, size)
 
 
 def _place(table: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -102,7 +117,7 @@ def _leaves(words: Words, hashes: np.ndarray) -> np.ndarray:
     """Leaf of each token: first those of common words, then those of rare ones and last that of words never seen."""
     at = _place(words.common, hashes)
     other = np.flatnonzero(at == len(words.common))
-    at[other] += _place(words.rare, (hashes[other] >> np.uint64(20) & np.uint64(words.buckets - 1)).astype(np.int64))
+    at[other] += _place(words.rare, (hashes[other] >> np.uint64(20) & np.uint64(words.buckets - 1)).astype(np.int32))
     return at
 
 
@@ -117,33 +132,59 @@ def _contexts(tokens: Tokens) -> np.ndarray:
     return np.stack([((x + np.uint64(i)) * np.uint64(0x94D049BB133111EB) >> np.uint64(32)).astype(np.uint32) for i, x in enumerate((back[0], both, back[1], back[2]))])
 
 
-def _turns(tree: Tree, weights: np.ndarray, contexts: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All turns on the way to each leaf: the token, places of the weights, whether it goes right, and the log odds of that."""
-    token, node, root, found = np.arange(len(leaves)), leaves, len(tree.parent) - 1, []
-    while len(node := node[(on := node != root)]):
-        token, up = token[on], tree.parent[node]
-        found.append((token, up, tree.right[node]))
-        node = up
-    token, up, right = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, bool))
-    mixed = (contexts.take(token, axis=1) ^ up.astype(np.uint32) * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B)
-    places = (mixed >> np.uint32(33 - len(weights).bit_length())).astype(np.int64)
-    return token, places, right, tree.odds[up] + weights.take(places).sum(axis=0)
+def _choices(tree: Tree, table_rows: int, contexts: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All choices on the way to each leaf: the token, the class, the branch taken, and the row of weights for each context."""
+    token, at, found = np.arange(len(leaves)), leaves, []
+    while len(at) or not found:
+        of = tree.parent[at]
+        found.append((token, of, tree.branch[at]))
+        on = np.flatnonzero(of)
+        token, at = token[on], of[on] + (len(tree.parent) - len(tree.shares))
+    token, of, branch = (np.concatenate(x) for x in zip(*found, strict=True))
+    row = (contexts.take(token, axis=1) * tree.rows.take(of).astype(np.uint64) >> np.uint64(32)).astype(np.int64) + tree.first_row.take(of)
+    return token, of, branch, row + np.arange(CONTEXTS)[:, None] * (table_rows // CONTEXTS)
 
 
 def log_probabilities(tree: Tree, weights: np.ndarray, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
     """Natural log of each leaf's probability after its context."""
-    token, _, right, odds = _turns(tree, weights, contexts, leaves)
-    return -np.bincount(token, np.log(1 + np.exp(np.minimum(np.where(right, -odds, odds), np.float32(80)))), len(leaves))
-
-
-def update(tree: Tree, weights: np.ndarray, squares: np.ndarray, contexts: np.ndarray, leaves: np.ndarray, rate: float) -> None:
-    """One gradient step in place.  A weight's steps shrink with its sum of squared gradients, kept in ``squares``."""
-    _, places, right, odds = _turns(tree, weights, contexts, leaves)
-    error = (right - 1 / (1 + np.exp(-odds))).astype(np.float32)
-    for at in places:
-        np.add.at(squares, at, error * error)
-    for at in places:
-        np.add.at(weights, at, np.float32(rate) * error / np.sqrt(squares.take(at) + np.float32(1)))
+    table = weights.reshape(-1, WIDTH)
+    token, of, branch, rows = _choices(tree, len(table), contexts, leaves)
+    odds = tree.shares.take(of, axis=0)
+    for row in rows:
+        odds += table.take(row, axis=0)
+    np.minimum(odds, np.float32(80), out=odds)
+    logs = odds[np.arange(len(of)), branch] - np.log(np.exp(odds) @ np.ones(WIDTH, np.float32))
+    return np.bincount(token, logs, len(leaves))
+
+
+def lone_weights(tree: Tree, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights that would give each context's counts if it were the only one, and the frequency of each row's context as a power of two."""
+    table = counts.reshape(CONTEXTS, -1, WIDTH)
+    shares, weights, powers = np.repeat(tree.shares, tree.rows, axis=0), np.empty(table.shape, np.float16), np.empty(table.shape[:2], np.uint8)
+    prior = np.exp(shares) * np.float32(SMOOTHING)
+    for own, out, power in zip(table, weights, powers, strict=True):
+        n = own.sum(axis=1, keepdims=True)
+        odds = own + prior
+        odds /= n + np.float32(SMOOTHING)
+        out[:] = np.subtract(np.log(odds, out=odds), shares, out=odds)
+        power[:] = np.minimum(np.log2(n[:, 0] + 1), POWERS - 1)
+    return weights.reshape(-1, WIDTH), powers.ravel()
+
+
+def _slopes(tree: Tree, weights: np.ndarray, powers: np.ndarray, factors: np.ndarray, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """Gradient of the log likelihood by the factors, followed by its negative second derivatives."""
+    _, of, branch, rows = _choices(tree, len(weights), contexts, leaves)
+    kinds, own = powers[rows] + np.arange(CONTEXTS)[:, None] * POWERS, weights[rows].astype(np.float32)
+    odds = tree.shares[of] + np.einsum("ct,ctb->tb", factors.astype(np.float32)[kinds], own)
+    shares = np.exp(odds - odds.max(axis=1, keepdims=True))
+    shares /= shares.sum(axis=1, keepdims=True)
+    own -= np.einsum("tb,ctb->ct", shares, own)[..., None]
+    size = len(factors)
+    first, second = np.bincount(kinds.ravel(), own[:, np.arange(len(of)), branch].ravel(), size), np.zeros(size * size)
+    for kind, values in zip(kinds, own * shares, strict=True):
+        for other, others in zip(kinds, own, strict=True):
+            second += np.bincount(kind * size + other, np.einsum("tb,tb->t", values, others), size * size)
+    return np.concatenate([first, second])
 
 
 def _texts(batch: pa.RecordBatch, column: int) -> list[bytes]:
@@ -163,36 +204,77 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
-def _train_round(training: DataFrame, weights: np.ndarray, model: Broadcast, rate: float) -> np.ndarray:
-    """Move each weight by its average change over the tasks that used it.  The changes are added up in slices, each by one task."""
-    context, slices = training.sparkSession.sparkContext, 64
-    current = context.broadcast(weights)
+def _observe(texts: DataFrame, words: Broadcast, totals: np.ndarray, model: Broadcast | None = None, factors: np.ndarray | None = None) -> np.ndarray:
+    """Add to ``totals`` how often each branch was taken after each context; return the slopes of the factors under ``model``, if given.
+
+    Sums are formed in slices, each by one task.
+    """
+    slices, size = 64, len(totals)
+
+    def packed(part: int, values: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([len(values)], pa.int32()), pa.array(
+            [pa.compress(values.astype(np.float32).tobytes(), "zstd", asbytes=True)], pa.binary())], names=["part", "n", "sums"])
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (tree, words), start = model.value, current.value
-        own, squares = start.copy(), np.zeros_like(start)
+    def unpacked(n: int, sums: bytes) -> np.ndarray:
+        return np.frombuffer(pa.decompress(sums, 4 * n, "zstd", asbytes=True), np.float32)
+
+    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (tree, known), counts, slopes, seen = words.value, np.zeros(size, np.int32), 0, 0
         for batch in by_size(batches, 0):
             tokens = tokens_of(_texts(batch, 0))
-            contexts, leaves = _contexts(tokens), _leaves(words, tokens.hashes)
+            contexts, leaves = _contexts(tokens), _leaves(known, tokens.hashes)
             for i in range(0, len(leaves), STEP_TOKENS):
-                update(tree, own, squares, contexts[:, i:i + STEP_TOKENS], leaves[i:i + STEP_TOKENS], rate)
-        for i, (new, old) in enumerate(zip(np.split(own, slices), np.split(start, slices), strict=True)):
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([(new - old).astype(np.float16).tobytes()], pa.binary())], names=["part", "change"])
+                step = contexts[:, i:i + STEP_TOKENS], leaves[i:i + STEP_TOKENS]
+                _, _, branch, rows = _choices(tree, size // WIDTH, *step)
+                np.add.at(counts, (rows * WIDTH + branch).ravel(), np.int32(1))
+                if model:
+                    slopes = slopes + _slopes(tree, *model.value, factors, *step)
+            seen += len(leaves)
+            if seen > 1 << 30:  # before a count can overflow
+                yield from map(packed, range(slices), np.split(counts, slices))
+                counts[:], seen = 0, 0
+        if seen:
+            yield from map(packed, range(slices), np.split(counts, slices))
+        if model and np.ndim(slopes):
+            yield packed(slices, slopes)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
+        added: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, change in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                own = np.frombuffer(change, np.float16).astype(np.float32)
-                totals[part] = totals.get(part, 0) + np.stack([own, own != 0])
-        for part, (total, used) in totals.items():
-            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([(total / np.maximum(used, 1)).astype(np.float16).tobytes()], pa.binary())], names=["part", "change"])
-
-    # One long task per core: the more text a task learns from, the less is lost by averaging.
-    schema, tasks = "part int, change binary", training.coalesce(context.defaultParallelism)
-    changes = tasks.mapInArrow(learn, schema).repartition("part").mapInArrow(add, schema).toArrow().sort_by("part")  # half the size of the weights
-    current.destroy()
-    return weights + np.frombuffer(b"".join(changes["change"].to_pylist()), np.float16) if changes.num_rows else weights
+            for part, n, sums in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                added[part] = added.get(part, np.zeros(n)) + unpacked(n, sums)
+        yield from (packed(part, total) for part, total in added.items())
+
+    # One long task per core, as each returns a whole table.
+    schema, tasks = "part int, n int, sums binary", texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
+    slopes = np.zeros(0)
+    for row in tasks.mapInArrow(observe, schema).repartition("part").mapInArrow(add, schema).toArrow().to_pylist():
+        if row["part"] == slices:
+            slopes = unpacked(row["n"], row["sums"]).astype(np.float64)
+        else:
+            np.split(totals, slices)[row["part"]][:] += unpacked(row["n"], row["sums"])
+    return slopes
+
+
+def _trained(training: DataFrame, tree: Tree, words: Broadcast) -> np.ndarray:
+    """The weight table after all texts of ``training`` (``id``, ``text``) were read once."""
+    context, counts = training.sparkSession.sparkContext, np.zeros(int(tree.rows.sum()) * CONTEXTS * WIDTH, np.float32)
+    part = F.pmod(F.xxhash64("id"), F.lit(PARTS))
+    _observe(training.where(part >= FITTED).select("text"), words, counts)
+    factors = np.full(CONTEXTS * POWERS, 0.5)
+    for i in range(FITTED):
+        model = context.broadcast(lone_weights(tree, counts))
+        slopes = _observe(training.where(part == i).select("text"), words, counts, model, factors)
+        model.destroy()
+        del model
+        if len(slopes):
+            second = slopes[len(factors):].reshape(len(factors), -1)
+            # Damped, as the likelihood is no parabola; a factor lies between ignoring a context and trusting it alone.
+            factors = np.clip(factors + np.linalg.solve(second + np.diag(0.3 * np.diag(second) + 1), slopes[:len(factors)]), 0, 1)
+    weights, powers = lone_weights(tree, counts)
+    scale = factors.astype(np.float16)[powers.reshape(CONTEXTS, -1) + np.arange(CONTEXTS)[:, None] * POWERS]
+    weights *= scale.reshape(-1, 1)
+    return weights
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -218,18 +300,17 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     buckets = min(16 << (words - common).bit_length(), MAX_BUCKETS)
     shared = counts.where(F.col("n") < 1 << least).groupBy(F.shiftrightunsigned("word", 20).bitwiseAND(buckets - 1).alias("bucket")).agg(
         (F.sum("n") + 0.5 * (F.count("*") + 1)).cast("double").alias("mass")).toArrow().sort_by("bucket")
-    mass = np.concatenate([n + 0.5, shared["mass"].to_numpy(), [0.5]])
+    mass, rare = np.concatenate([n + 0.5, shared["mass"].to_numpy(), [0.5]]), shared["bucket"].to_numpy().astype(np.int32)
+    del table, order, n, shared  # they can take much of the driver's memory
 
     context = docs.sparkSession.sparkContext
-    leaves = context.broadcast((word_tree(mass), Words(known, shared["bucket"].to_numpy().astype(np.int64), buckets)))
-    weights = np.zeros(1 << min(max(tokens.bit_length() + 2, LEAST_WEIGHTS), MOST_WEIGHTS), np.float32)
-    for i in range(ROUNDS):  # each round takes other texts, so all of them are read once
-        part = training.where(F.pmod(F.xxhash64("id"), F.lit(ROUNDS)) == i).select("text")
-        weights = _train_round(part, weights, leaves, RATE / (i + 1))
-    model = context.broadcast((weights, np.log10(mass)))
+    tree = word_tree(mass, (1 << min(max(tokens.bit_length() + 2, LEAST_WEIGHTS), MOST_WEIGHTS)) // (CONTEXTS * WIDTH))
+    leaves = context.broadcast((tree, Words(known, rare, buckets)))
+    model = context.broadcast((_trained(training, tree, leaves), np.log10(mass)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (tree, known), (weights, log_mass) = leaves.value, model.value
+        weights = weights.astype(np.float32)  # half precision is for the way here; sums are faster without it
         for batch in by_size(batches, 1):
             own = tokens_of(_texts(batch, 1))
             contexts, at = _contexts(own), _leaves(known, own.hashes)

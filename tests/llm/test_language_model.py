@@ -64,3 +64,22 @@ def test_scores_of_empty_tables(spark):
     assert language_model.score_texts(none, none).count() == 0
     docs = spark.createDataFrame([(1, "some text")], "id long, text string")
     assert [r["n_known"] for r in language_model.score_texts(docs, none).collect()] == [0]
+
+
+def test_scores_do_not_depend_on_how_texts_are_dealt_to_tasks(spark):
+    # Invented texts of a hundred words.
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(f"w{k}" for k in (rng.random(50) ** 2 * 100).astype(int))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "id long, text string")
+    one, many = ({r["id"]: r["score"] for r in language_model.score_texts(docs, docs.repartition(n)).collect()} for n in (1, 4))
+    assert one == pytest.approx(many, rel=1e-4)
+
+
+def test_few_choices_lead_to_a_word():
+    mass = 1e7 / np.arange(1, 300_001)  # frequencies as in natural text
+    tree = language_model.word_tree(mass)
+    at, steps = np.arange(len(mass)), np.zeros(len(mass))
+    for _ in range(20):
+        going = at != len(mass)  # the first class, after all words, is the root
+        steps, at = steps + going, np.where(going, tree.parent[at] + len(mass), at)
+    assert (at == len(mass)).all() and steps @ mass / mass.sum() < 4.5

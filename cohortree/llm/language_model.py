@@ -37,6 +37,8 @@ WIDTH, CONTEXTS, POWERS = 16, 4, 16
 LEAST_WEIGHTS, MOST_WEIGHTS = 12, 24
 #: Tokens taken at a time, and how many tokens' worth of plain shares each context's counts are smoothed with.
 STEP_TOKENS, SMOOTHING = 4096, 32
+#: Tokens that a task gathers before it adds them to its word counts (8 bytes each).
+COUNTED_TOKENS = 1 << 21
 #: The last texts of these 32 parts fit the factors before they are counted: one part for each Newton step.
 PARTS, FITTED = 32, 2
 #: Word counts that every task gets at most (16 bytes each); the others are joined by shuffle.
@@ -56,9 +58,10 @@ class Tokens(NamedTuple):
 
 
 class Words(NamedTuple):
-    """Sorted hashes of common words, and the buckets (of so many) that hold rare words."""
+    """Sorted hashes of common words, where each value of their leading bits starts, and the buckets (of so many) that hold rare words."""
 
     common: np.ndarray
+    starts: np.ndarray
     rare: np.ndarray
     buckets: int
 
@@ -113,36 +116,72 @@ def _place(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(table[np.minimum(at, len(table) - 1)] == values, at, len(table)) if len(table) else at
 
 
+def _starts(common: np.ndarray) -> np.ndarray:
+    """First place in the sorted hashes for each value of their leading bits, about one for each hash."""
+    bits = max(len(common).bit_length(), 1)
+    return np.searchsorted(common >> np.uint64(64 - bits), np.arange(1 << bits, dtype=np.uint64)).astype(np.int32)
+
+
+def _common_place(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Place of each hash among the common words, or their number.
+
+    Hashes are spread evenly, so the place is a few steps from where their leading bits start.
+    """
+    n = len(words.common)
+    if not n:
+        return np.zeros(len(hashes), np.int64)
+    at = words.starts.take(hashes >> np.uint64(65 - len(words.starts).bit_length())).astype(np.int64)
+    later = np.flatnonzero(words.common.take(at, mode="clip") < hashes)
+    while len(later):
+        at[later] += 1
+        places = at.take(later)
+        later = later[(places < n) & (words.common.take(places, mode="clip") < hashes.take(later))]
+    return np.where(words.common.take(at, mode="clip") == hashes, at, n)
+
+
 def _leaves(words: Words, hashes: np.ndarray) -> np.ndarray:
     """Leaf of each token: first those of common words, then those of rare ones and last that of words never seen."""
-    at = _place(words.common, hashes)
+    at = _common_place(words, hashes)
     other = np.flatnonzero(at == len(words.common))
     at[other] += _place(words.rare, (hashes[other] >> np.uint64(20) & np.uint64(words.buckets - 1)).astype(np.int32))
     return at
 
 
 def _contexts(tokens: Tokens) -> np.ndarray:
-    """Hashes of what stands before each token, one row per feature."""
+    """32-bit hashes of what stands before each token, one row per feature."""
     back = []
     for k in (1, 2, 3):
         earlier = np.concatenate([np.zeros(min(k, len(tokens.hashes)), np.uint64), tokens.hashes[:-k]])
         same = np.concatenate([np.full(min(k, len(tokens.text)), -1), tokens.text[:-k]]) == tokens.text
         back.append(np.where(same, earlier, np.uint64(0)))
     both = (back[0] * np.uint64(0x9E3779B97F4A7C15) ^ back[1]) * np.uint64(0xBF58476D1CE4E5B9)
-    return np.stack([((x + np.uint64(i)) * np.uint64(0x94D049BB133111EB) >> np.uint64(32)).astype(np.uint32) for i, x in enumerate((back[0], both, back[1], back[2]))])
+    return np.stack([((x + np.uint64(i)) * np.uint64(0x94D049BB133111EB) >> np.uint64(32)) for i, x in enumerate((back[0], both, back[1], back[2]))])
+
+
+def _steps(tree: Tree, contexts: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places, contexts and leaves of some tokens at a time, by class, as the weights of a class lie close together in memory."""
+    order = np.argsort(tree.parent.take(leaves))
+    for i in range(0, len(order), STEP_TOKENS):
+        at = order[i:i + STEP_TOKENS]
+        yield at, contexts.take(at, axis=1), leaves.take(at)
 
 
 def _choices(tree: Tree, table_rows: int, contexts: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All choices on the way to each leaf: the token, the class, the branch taken, and the row of weights for each context."""
     token, at, found = np.arange(len(leaves)), leaves, []
     while len(at) or not found:
-        of = tree.parent[at]
-        found.append((token, of, tree.branch[at]))
+        of = tree.parent.take(at)
+        found.append((token, of, tree.branch.take(at)))
         on = np.flatnonzero(of)
-        token, at = token[on], of[on] + (len(tree.parent) - len(tree.shares))
+        token, at = token.take(on), of.take(on) + (len(tree.parent) - len(tree.shares))
     token, of, branch = (np.concatenate(x) for x in zip(*found, strict=True))
-    row = (contexts.take(token, axis=1) * tree.rows.take(of).astype(np.uint64) >> np.uint64(32)).astype(np.int64) + tree.first_row.take(of)
-    return token, of, branch, row + np.arange(CONTEXTS)[:, None] * (table_rows // CONTEXTS)
+    row = contexts.take(token, axis=1)
+    row *= tree.rows.view(np.uint64).take(of)
+    row >>= np.uint64(32)
+    row = row.view(np.int64)
+    row += tree.first_row.take(of)
+    row += np.arange(CONTEXTS)[:, None] * (table_rows // CONTEXTS)
+    return token, of, branch, row
 
 
 def log_probabilities(tree: Tree, weights: np.ndarray, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
@@ -153,7 +192,8 @@ def log_probabilities(tree: Tree, weights: np.ndarray, contexts: np.ndarray, lea
     for row in rows:
         odds += table.take(row, axis=0)
     np.minimum(odds, np.float32(80), out=odds)
-    logs = odds[np.arange(len(of)), branch] - np.log(np.exp(odds) @ np.ones(WIDTH, np.float32))
+    logs = odds.ravel().take(np.arange(0, odds.size, WIDTH) + branch)
+    logs -= np.log(np.exp(odds, out=odds) @ np.ones(WIDTH, np.float32))
     return np.bincount(token, logs, len(leaves))
 
 
@@ -174,17 +214,21 @@ def lone_weights(tree: Tree, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _slopes(tree: Tree, weights: np.ndarray, powers: np.ndarray, factors: np.ndarray, contexts: np.ndarray, leaves: np.ndarray) -> np.ndarray:
     """Gradient of the log likelihood by the factors, followed by its negative second derivatives."""
     _, of, branch, rows = _choices(tree, len(weights), contexts, leaves)
-    kinds, own = powers[rows] + np.arange(CONTEXTS)[:, None] * POWERS, weights[rows].astype(np.float32)
-    odds = tree.shares[of] + np.einsum("ct,ctb->tb", factors.astype(np.float32)[kinds], own)
-    shares = np.exp(odds - odds.max(axis=1, keepdims=True))
-    shares /= shares.sum(axis=1, keepdims=True)
-    own -= np.einsum("tb,ctb->ct", shares, own)[..., None]
-    size = len(factors)
-    first, second = np.bincount(kinds.ravel(), own[:, np.arange(len(of)), branch].ravel(), size), np.zeros(size * size)
-    for kind, values in zip(kinds, own * shares, strict=True):
-        for other, others in zip(kinds, own, strict=True):
-            second += np.bincount(kind * size + other, np.einsum("tb,tb->t", values, others), size * size)
-    return np.concatenate([first, second])
+    kinds, own = powers.take(rows) + np.arange(CONTEXTS)[:, None] * POWERS, weights.take(rows, axis=0).astype(np.float32)
+    odds, size, ones = tree.shares.take(of, axis=0), len(factors), np.ones(WIDTH, np.float32)
+    for kind, values in zip(kinds, own, strict=True):
+        odds += factors.astype(np.float32).take(kind)[:, None] * values
+    shares = np.exp(np.minimum(odds, np.float32(80), out=odds), out=odds)
+    shares /= (shares @ ones)[:, None]
+    for values in own:
+        values -= ((values * shares) @ ones)[:, None]
+    first, second = np.bincount(kinds.ravel(), own[:, np.arange(len(of)), branch].ravel(), size), np.zeros((size, size))
+    for i in range(CONTEXTS):
+        weighted = own[i] * shares
+        for j in range(i + 1):
+            both = np.bincount(kinds[i] * size + kinds[j], (weighted * own[j]) @ ones, size * size).reshape(size, size)
+            second += both if i == j else both + both.T
+    return np.concatenate([first, second.ravel()])
 
 
 def _texts(batch: pa.RecordBatch, column: int) -> list[bytes]:
@@ -193,14 +237,22 @@ def _texts(batch: pa.RecordBatch, column: int) -> list[bytes]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words in a task's texts."""
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    keys, counts, waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+
+    def added() -> tuple[np.ndarray, np.ndarray]:
+        own, n = np.unique(np.concatenate([*waiting, keys[:0]]), return_counts=True)
+        waiting.clear()
+        both, back = np.unique(np.concatenate([keys, own]), return_inverse=True)
+        return both, np.bincount(back, np.concatenate([counts, n]), len(both)).astype(np.int64)
+
     for batch in by_size(batches, 0):
-        own, n = np.unique(tokens_of(_texts(batch, 0)).hashes, return_counts=True)
-        keys, back = np.unique(np.concatenate([keys, own]), return_inverse=True)
-        counts = np.bincount(back, np.concatenate([counts, n]), len(keys)).astype(np.int64)
+        waiting.append(tokens_of(_texts(batch, 0)).hashes)
+        if sum(map(len, waiting)) > COUNTED_TOKENS:
+            keys, counts = added()
         if len(keys) > 3_000_000:
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["word", "n"])
             keys, counts = keys[:0], counts[:0]
+    keys, counts = added()
     yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
@@ -223,8 +275,7 @@ def _observe(texts: DataFrame, words: Broadcast, totals: np.ndarray, model: Broa
         for batch in by_size(batches, 0):
             tokens = tokens_of(_texts(batch, 0))
             contexts, leaves = _contexts(tokens), _leaves(known, tokens.hashes)
-            for i in range(0, len(leaves), STEP_TOKENS):
-                step = contexts[:, i:i + STEP_TOKENS], leaves[i:i + STEP_TOKENS]
+            for _, *step in _steps(tree, contexts, leaves):
                 _, _, branch, rows = _choices(tree, size // WIDTH, *step)
                 np.add.at(counts, (rows * WIDTH + branch).ravel(), np.int32(1))
                 if model:
@@ -305,7 +356,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     context = docs.sparkSession.sparkContext
     tree = word_tree(mass, (1 << min(max(tokens.bit_length() + 2, LEAST_WEIGHTS), MOST_WEIGHTS)) // (CONTEXTS * WIDTH))
-    leaves = context.broadcast((tree, Words(known, rare, buckets)))
+    leaves = context.broadcast((tree, Words(known, _starts(known), rare, buckets)))
     model = context.broadcast((_trained(training, tree, leaves), np.log10(mass)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,9 +366,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             own = tokens_of(_texts(batch, 1))
             contexts, at = _contexts(own), _leaves(known, own.hashes)
             context = -log_mass[at]
-            for i in range(0, len(at), STEP_TOKENS):
-                step = slice(i, i + STEP_TOKENS)
-                context[step] += log_probabilities(tree, weights, contexts[:, step], at[step]) / np.log(10)
+            for places, *step in _steps(tree, contexts, at):
+                context[places] += log_probabilities(tree, weights, *step) / np.log(10)
             common = at < len(known.common)
             logs = np.where(common, log_mass[at], 0.0)
             rare, n = own.hashes[~common].view(np.int64), batch.num_rows

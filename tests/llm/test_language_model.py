@@ -83,3 +83,22 @@ def test_few_choices_lead_to_a_word():
         going = at != len(mass)  # the first class, after all words, is the root
         steps, at = steps + going, np.where(going, tree.parent[at] + len(mass), at)
     assert (at == len(mass)).all() and steps @ mass / mass.sum() < 4.5
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 5000])
+def test_hashes_are_found_from_their_leading_bits(n):
+    rng = np.random.default_rng(n)
+    common = np.unique(np.concatenate([rng.integers(0, 2**64, n, np.uint64), np.array([1, 2**64 - 1], np.uint64)[:n]]))
+    words = language_model.Words(common, language_model._starts(common), np.zeros(0, np.int32), 16)
+    asked = np.concatenate([common, rng.integers(0, 2**64, 5000, np.uint64), np.array([0, 1, 2, 2**64 - 2, 2**64 - 1], np.uint64)])
+    place = {h: i for i, h in enumerate(common.tolist())}
+    assert language_model._common_place(words, asked).tolist() == [place.get(h, len(common)) for h in asked.tolist()]
+
+
+def test_tokens_are_taken_once_and_by_class():
+    rng = np.random.default_rng(4)
+    tree, leaves = language_model.word_tree(rng.random(3000) ** 4 + 0.01), rng.integers(0, 3000, 20_000)
+    contexts = np.stack([np.arange(20_000, dtype=np.uint64)] * 4)
+    places, found, taken = (np.concatenate(x, axis=-1) for x in zip(*language_model._steps(tree, contexts, leaves), strict=True))
+    assert (np.sort(places) == np.arange(20_000)).all() and (found == places).all() and (taken == leaves[places]).all()
+    assert (np.diff(tree.parent[taken]) >= 0).all()

@@ -10,15 +10,16 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.cases import distinct_by_key, lookback_window
+from ..operators.cases import date_window, distinct_by_key, lookback_window, years_before
 from ..operators.export import profile_path
 from ..operators.matching import match_profiles
+from ..operators.tree import combination_counts, count_columns, rollup_groups, size_filter
 from ..functions.render import rendered_path
 from ..functions.stats import INBETWEEN
 from ..session import materialize
 from ..sources.tables import read_table
 from .jobs import CASE_TABLE, STANDARD
-from .profile_run import run_tree
+from .profile_run import run_tree, run_tree_from_groups
 
 TRAITS = ("nationality", "sex", "age_band")
 PROXIES = ("purpose", "post_code", "first_application", "previous_issued", "residence_country", "occupation", "travel_doc_type")
@@ -32,14 +33,14 @@ def _count(condition: Column) -> Column:
     return F.count(F.when(condition, 1))
 
 
-def _labelled(cases: DataFrame, tested: DataFrame, features: tuple[str, ...], label: str, as_of: dt.date = PROFILES_AS_OF) -> DataFrame:
-    """``tested`` with the ``label`` it gets from profiles made of ``features`` over the five years of ``cases`` up to ``as_of``."""
-    profiles = run_tree(lookback_window(cases, as_of, 5), replace(STANDARD, features=features)).profiles
+def _labelled(cases: DataFrame, tested: DataFrame, features: tuple[str, ...], label: str) -> DataFrame:
+    """``tested`` with the ``label`` it gets from profiles made of ``features`` over the five years of ``cases`` up to ``PROFILES_AS_OF``."""
+    profiles = run_tree(lookback_window(cases, PROFILES_AS_OF, 5), replace(STANDARD, features=features)).profiles
     return match_profiles(tested, materialize(profiles), features, "case_id").withColumnRenamed("profile_type", label).drop("profile_id")
 
 
-def _tested(cases: DataFrame, after: dt.date = PROFILES_AS_OF, until: dt.date = TESTED_UNTIL) -> DataFrame:
-    return cases.where((F.col("decided_on") > F.lit(after)) & (F.col("decided_on") <= F.lit(until)))
+def _tested(cases: DataFrame) -> DataFrame:
+    return date_window(cases, "decided_on", PROFILES_AS_OF, TESTED_UNTIL)
 
 
 def label_errors_by_trait(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,20 +142,41 @@ def scrutiny_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     Simulates yearly refreshes.  All hits of risk-labelled cases come to light, but of the
     other cases only those with an even id; later refreshes learn from what came to light.
     The ``_full`` columns count the labels had every hit been seen.
+
+    Cases that share their features and year share their labels, so the cases are read
+    once and the refreshes work on counts of such groups.
     """
-    cases = read_table(spark, data_dir, CASE_TABLE)
-    seen, years = cases.where(F.col("decided_on") <= F.lit(REFRESHES[0])), []
+    names = STANDARD.features
+    # Hits that only a closer look reveals are counted like those of one more source.
+    counted = replace(STANDARD, source_cols=(*STANDARD.source_cols, "hidden"))
+    hidden = count_columns(counted)[-1]
+    cases = date_window(read_table(spark, data_dir, CASE_TABLE), "decided_on", years_before(REFRESHES[0], 5), years_before(REFRESHES[-1], -1))
+    cases = cases.withColumns({
+        "year": F.year(F.date_sub("decided_on", 1)),  # from one refresh, exclusive, to the next
+        "hidden": F.col("hit") & (F.col("case_id") % 2 != 0)})
+    groups = combination_counts(cases, replace(counted, features=(*names, "year")))
+    groups = materialize(groups.withColumns({hidden: F.coalesce(hidden, F.lit(0)), "group_id": F.monotonically_increasing_id()}))
+
+    def labelled(tested: DataFrame, known: DataFrame, label: str) -> DataFrame:
+        profiles = materialize(run_tree_from_groups(known, STANDARD).profiles)
+        # Planning time grows steeply with the number of joins, so each matching is a plan of its own.
+        return materialize(match_profiles(tested, profiles, names, "group_id").withColumnRenamed("profile_type", label).drop("profile_id"))
+
+    # In ``seen``, the hidden hits are those that stayed so.
+    seen, years = groups.where(F.col("year") < REFRESHES[0].year).withColumn(hidden, F.lit(0).cast("long")), []
     for date in REFRESHES:
-        tested = _tested(cases, date, date.replace(year=date.year + 1))
-        tested = _labelled(cases, tested, STANDARD.features, "label_full", date)
+        window = seen.where(F.col("year").between(date.year - 5, date.year - 1)).drop("year", "group_id")
+        known = materialize(size_filter(rollup_groups(window, counted), STANDARD.min_group_size))
+        tested = labelled(groups.where(F.col("year") == date.year), known, "label_full")
         if years:
-            tested = _labelled(seen, tested, STANDARD.features, "label", date)
+            tested = labelled(tested, known.withColumn("hit_sum", F.col("hit_sum") - F.col(hidden)), "label")
         else:
             tested = tested.withColumn("label", F.col("label_full"))
-        missed = F.col("hit") & (F.col("label") != "risk") & (F.col("case_id") % 2 != 0)
-        tested = materialize(tested.withColumn("seen_hit", F.when(missed, False).otherwise(F.col("hit"))))
+        tested = materialize(tested.withColumn(hidden, F.when(F.col("label") == "risk", 0).otherwise(F.col(hidden))))
+        total = lambda n, condition=F.lit(True): F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
         years.append(tested.groupBy(F.lit(date).alias("refresh"), "nationality").agg(
-            F.count("*").alias("cases"), _count(F.col("hit")).alias("hits"), _count(F.col("seen_hit")).alias("seen_hits"),
-            *[_count(F.col(label) == kind).alias(f"{kind}_cases{end}") for label, end in (("label", ""), ("label_full", "_full")) for kind in ("risk", "chance")]))
-        seen = seen.unionByName(tested.withColumn("hit", F.col("seen_hit")).select(cases.columns))
+            total(F.col("n")).alias("cases"), total(F.col("hit_sum")).alias("hits"), total(F.col("hit_sum") - F.col(hidden)).alias("seen_hits"),
+            *[total(F.col("n"), F.col(label) == kind).alias(f"{kind}_cases{end}")
+              for label, end in (("label", ""), ("label_full", "_full")) for kind in ("risk", "chance")]))
+        seen = seen.unionByName(tested.select(groups.columns))
     return reduce(DataFrame.unionByName, years)

@@ -110,3 +110,19 @@ def test_scrutiny_changes_only_what_later_refreshes_learn(spark, small):
         assert [sum(r[f"{k}_cases"] for r in year) for k in ("risk", "chance")] == [list(own.values()).count(k) for k in ("risk", "chance")]
     assert all(r.seen_hits <= r.hits <= r.cases for r in rows)
     assert all((r.risk_cases, r.chance_cases) == (r.risk_cases_full, r.chance_cases_full) for r in rows if r.refresh == first)
+
+
+def test_scrutiny_matches_groups_of_equal_cases(spark, small, tmp_path, monkeypatch):
+    """One nationality always has hits; however many cases it has, a year's are matched as one row."""
+    schema = spark.read.parquet(f"{small}/profile_cases.parquet").schema
+    features = ("AAA", "tourism", "P1", "18-25", True, 0, "F")
+    rows = [(i, dt.date(2020 + i % 3, 6, 1), nationality, *features[1:], nationality == "AAA", 0, *[False] * 8)
+            for i, nationality in enumerate(["AAA"] * 300 + ["BBB"] * 300)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/profile_cases.parquet")
+    matched, match = [], audits.match_profiles
+    monkeypatch.setattr(audits, "match_profiles", lambda cases, *rest: matched.append(cases.count()) or match(cases, *rest))
+    monkeypatch.setattr(audits, "REFRESHES", audits.REFRESHES[:2])
+    result = {(r.refresh.year, r.nationality): tuple(r)[2:] for r in audits.scrutiny_feedback(spark, str(tmp_path)).collect()}
+    assert result == {(year, n): counts for year in (2021, 2022) for n, counts in {
+        "AAA": (100, 100, 100, 100, 0, 100, 0), "BBB": (100, 0, 0, 0, 100, 0, 100)}.items()}
+    assert matched == [2, 2, 2]

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortree.llm.batches import by_size
-from cohortree.llm.storage import stored
+from cohortree.llm.storage import removed_afterwards, stored
 from cohortree.llm.vocabulary import byte_pieces, encoded, special_strings, tokenizer_text
 
 #: Words in the lookup table at most, and the longest word it takes: about 60 MB in a worker.
@@ -79,7 +79,8 @@ def _repeated_words(specials: list[str]):
         return pa.concat_tables(parts).group_by("word").aggregate([("n", "sum")]).rename_columns(["word", "n"])
 
     def kept(table: pa.Table) -> list[pa.RecordBatch]:
-        return table.filter(pc.and_(pc.greater(table["n"], 1), pc.less_equal(pc.binary_length(table["word"]), MAX_COMMON_BYTES))).to_batches()
+        frequent = table.filter(pc.and_(pc.greater(table["n"], 1), pc.less_equal(pc.binary_length(table["word"]), MAX_COMMON_BYTES)))
+        return frequent.sort_by("word").to_batches()  # neighbours that begin alike make a smaller shuffle
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, merged = [pa.table({"word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})], 0
@@ -236,7 +237,8 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     text = tokenizer_text(tokenizer_path)
     specials, id_type = special_strings(text), dict(docs.dtypes)["id"]
-    table, words = _common_words(docs, text, specials)
+    with removed_afterwards(docs.sparkSession):  # the word counts are not read again
+        table, words = _common_words(docs, text, specials)
     known = docs.sparkSession.sparkContext.broadcast(table)
     blocks = stored(docs.select("id", "text").mapInArrow(
         _memory_returned(_blocks(lambda: known.value, specials, max(8, words // WORDS_PER_BUCKET))),

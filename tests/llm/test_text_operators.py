@@ -6,12 +6,14 @@ import gzip
 import os
 import re
 import time
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cohortree.llm import bpe, decontamination, sharding, token_counts, vocabulary, warc
+from cohortree.session import shared_dir
 
 #: Invented texts with odd content: empty, blank, very long, repeated, mixed scripts, special strings.
 TEXTS = [
@@ -72,6 +74,13 @@ def test_text_operators_take_empty_tables(spark):
     assert sharding.assign_shards(none.selectExpr("id", "id AS size"), ["id"], "size", 4).count() == 0
 
 
+def test_word_counts_leave_the_disk_before_texts_are_encoded(spark):
+    folder = Path(shared_dir(spark))
+    before = set(folder.glob("corpus-*/*"))
+    assert bpe.encode(_docs(spark, ["some words", "some words"]), _tokenizer("byte_bpe_50k.json")).count() == 2
+    assert [p.name for p in set(folder.glob("corpus-*/*")) - before] == ["blocks"]
+
+
 def test_shards_are_contiguous_gapless_and_balanced(spark):
     sizes = [8] * 500 + [900] + [17] * 300 + [8]
     rows = spark.createDataFrame([(i // 2, i, s) for i, s in enumerate(sizes)], "key long, shard_note long, size long").repartition(7)
